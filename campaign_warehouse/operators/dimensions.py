@@ -53,7 +53,7 @@ def max_surrogates(dims: dict[str, DataFrame]) -> DataFrame:
 def assign_surrogate_keys(new: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """New entities get max+1, max+2, ... per level in order of first appearance.
     Gap-free, above every stored ID, identical whatever the partitioning."""
-    numbered = number_rows(new, ["first_line_no", "external_id"], ["level"], out="rank")
+    numbered = number_rows(new, "first_line_no", ["external_id"], ["level"], out="rank")
     return numbered.join(max_surrogates(dims), "level", "inner").select(
         "level", "external_id", (F.col("max_id") + F.col("rank")).alias("surrogate_id")
     )

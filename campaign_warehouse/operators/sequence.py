@@ -1,9 +1,10 @@
 """Gap-free numbering of rows in a total order without funnelling a group into one task.
 
 A plain ``row_number()`` over ``Window.partitionBy(group)`` sends every row of a group to
-one task. Here rows are range-partitioned on the order, numbered within each range
-partition, and shifted by the row count of all earlier partitions (a table with one row
-per partition). The result depends only on the order columns, never on the partitioning.
+one task. Here rows are cut into buckets of at most ``bucket_width`` consecutive order
+values (the order column is an integer position such as a line number), numbered within
+each bucket, and shifted by the row count of all earlier buckets (a table with one row
+per bucket). The result depends only on the order, never on partitioning or bucketing.
 """
 
 from __future__ import annotations
@@ -12,18 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, order_by: list[str], group_by: list[str] | None = None,
-                out: str = "seq") -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each ``group_by`` group in ``order_by`` order.
-    ``order_by`` must be unique within a group for the numbering to be deterministic."""
+def number_rows(df: DataFrame, position: str, tie_break: list[str] | None = None,
+                group_by: list[str] | None = None, out: str = "seq",
+                bucket_width: int = 1_000_000) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each ``group_by`` group, ordered by the integer
+    column ``position`` and then ``tie_break``; the order must be unique per group."""
     group_by = group_by or []
-    ranged = df.repartitionByRange(*group_by, *order_by).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *group_by).orderBy(*order_by))
+    tie_break = tie_break or []
+    bucketed = df.withColumn("_bucket", F.floor(F.col(position) / F.lit(bucket_width)))
+    local = bucketed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group_by, "_bucket").orderBy(position, *tie_break))
     )
-    counts = ranged.groupBy("_pid", *group_by).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = bucketed.groupBy(*group_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return local.join(offsets, ["_pid", *group_by], "inner").withColumn(
+    return local.join(offsets, [*group_by, "_bucket"], "inner").withColumn(
         out, (F.col("_offset") + F.col("_local")).cast("bigint")
-    ).drop("_pid", "_local", "_offset")
+    ).drop("_bucket", "_local", "_offset")

@@ -19,8 +19,11 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, app_name: str = "campaign-warehouse",
-                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if master:
         builder = builder.master(master)
     for key, value in DEFAULTS.items():
