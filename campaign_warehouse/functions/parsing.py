@@ -50,16 +50,19 @@ def parse_log_date(c: Column | str) -> Column:
     iso = t.rlike(_ISO_DATE)
     iso_t = t.rlike(_ISO_DATETIME)
     us = t.rlike(_US_DATE)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(t, pattern, idx).cast("int")
-
-    year = F.when(iso, part(_ISO_DATE, 1)).when(iso_t, part(_ISO_DATETIME, 1)).when(us, part(_US_DATE, 3))
-    month = F.when(iso, part(_ISO_DATE, 2)).when(iso_t, part(_ISO_DATETIME, 2)).when(us, part(_US_DATE, 1))
-    day = F.when(iso, part(_ISO_DATE, 3)).when(iso_t, part(_ISO_DATETIME, 3)).when(us, part(_US_DATE, 2))
-    hour = F.when(iso_t, part(_ISO_DATETIME, 4)).otherwise(F.lit(0))
-    minute = F.when(iso_t, part(_ISO_DATETIME, 5)).otherwise(F.lit(0))
-    second = F.when(iso_t, part(_ISO_DATETIME, 6)).otherwise(F.lit(0))
+    # Once the shape is known, fields sit at fixed positions (ISO) or between '/' (US),
+    # so plain substrings replace further regular-expression work.
+    us_parts = F.split(t, "/")
+
+    def sub(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).cast("int")
+
+    year = F.when(iso | iso_t, sub(1, 4)).when(us, us_parts[2].cast("int"))
+    month = F.when(iso | iso_t, sub(6, 2)).when(us, us_parts[0].cast("int"))
+    day = F.when(iso | iso_t, sub(9, 2)).when(us, us_parts[1].cast("int"))
+    hour = F.when(iso_t, sub(12, 2)).otherwise(F.lit(0))
+    minute = F.when(iso_t, sub(15, 2)).otherwise(F.lit(0))
+    second = F.when(iso_t, sub(18, 2)).otherwise(F.lit(0))
 
     date = F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
     time_ok = (hour < 24) & (minute < 60) & (second < 60)

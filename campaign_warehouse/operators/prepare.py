@@ -70,20 +70,32 @@ def problem_reasons() -> Column:
     return F.filter(flags, lambda x: x.isNotNull())
 
 
+def loadable() -> Column:
+    """True when a parsed kept row has a date, three IDs and six counters. A plain
+    conjunction of null checks, so it stays inside whole-stage code generation."""
+    needed = ["log_date", "external_campaign_id", "external_order_id", "external_creative_id", *COUNTERS]
+    cond = F.col(needed[0]).isNotNull()
+    for c in needed[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def with_problems(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("reasons", problem_reasons())
+    """Add ``problem``: true when the row cannot be loaded."""
+    return parsed.withColumn("problem", ~loadable())
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """Parsed kept rows with no problem (the rows a load would accept)."""
-    return with_problems(parsed).filter(F.size("reasons") == 0).drop("reasons")
+    return parsed.filter(loadable())
 
 
 def quarantine_bad_rows(parsed: DataFrame) -> DataFrame:
-    """Kept rows that cannot be loaded, each with its reasons and the raw texts."""
+    """Kept rows that cannot be loaded, each with its reasons and the raw texts. The
+    reasons array is built only for the (few) rows that fail the plain check."""
     return (
-        with_problems(parsed)
-        .filter(F.size("reasons") > 0)
+        parsed.filter(~loadable())
+        .withColumn("reasons", problem_reasons())
         .select("source_file", "line_no", "reasons", "day_text", "campaign_ref", "order_ref",
                 "creative_ref", "impressions")
     )

@@ -62,7 +62,7 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     named = files.select(F.col("file_name").alias("source_file"), "name_date")
     kept = parsed.join(named, "source_file").groupBy("source_file").agg(
         F.count(F.lit(1)).alias("kept_rows"),
-        F.sum(F.when(F.size("reasons") > 0, 1).otherwise(0)).alias("invalid_rows"),
+        F.sum(F.when(F.col("problem"), 1).otherwise(0)).alias("invalid_rows"),
         F.count_distinct(epoch_day("log_date")).alias("distinct_days"),
         F.sum(F.when(F.col("log_date").isNotNull()
                      & (F.col("name_date").isNull() | (epoch_day("log_date") != F.col("name_date"))), 1)

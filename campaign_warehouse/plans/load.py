@@ -216,7 +216,7 @@ class LoadRun:
         written = self.spark.read.parquet(rows_path)
         stats = written.groupBy("load_rank").agg(
             F.count(F.lit(1)).alias("kept_rows"),
-            F.sum(F.when(F.size("reasons") > 0, 1).otherwise(0)).alias("invalid_rows"),
+            F.sum(F.when(F.col("problem"), 1).otherwise(0)).alias("invalid_rows"),
             F.count_distinct("external_campaign_id").alias("campaigns"),
             F.count_distinct("external_order_id").alias("orders"),
             F.count_distinct("external_creative_id").alias("creatives"),
