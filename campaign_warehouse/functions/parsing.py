@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 # text (``$`` would also accept a trailing line break).
 _INTEGER = r"^[+-]?[0-9]+\z"
 
-# Accepted date forms of the report ``Date`` field, after trimming spaces.
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
-_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+# Accepted shapes of the report ``Date`` field after trimming spaces: YYYY-MM-DD, the same
+# followed by HH:MM:SS, or M/D/YYYY with one- or two-digit month and day.
+_DATE_SHAPE = r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\z"
 
 SECONDS_PER_DAY = 86400
 
@@ -43,36 +42,31 @@ def parse_log_date(c: Column | str) -> Column:
 
     Accepted after trimming spaces: ``YYYY-MM-DD``, ``YYYY-MM-DD HH:MM:SS`` (24-hour) and
     ``M/D/YYYY`` with one- or two-digit month and day. A time of day is kept. Impossible
-    dates, any other text and null give null. The arithmetic is in UTC by construction,
-    so the result never depends on the machine or session time zone.
+    dates, any other text and null give null. The value is computed arithmetically in
+    UTC, so it never depends on the machine or session time zone.
     """
     t = F.trim(_col(c))
-    iso = t.rlike(_ISO_DATE)
-    iso_t = t.rlike(_ISO_DATETIME)
-    us = t.rlike(_US_DATE)
-    # Once the shape is known, fields sit at fixed positions (ISO) or between '/' (US),
-    # so plain substrings replace further regular-expression work.
-    us_parts = F.split(t, "/")
-
-    def sub(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).cast("int")
-
-    year = F.when(iso | iso_t, sub(1, 4)).when(us, us_parts[2].cast("int"))
-    month = F.when(iso | iso_t, sub(6, 2)).when(us, us_parts[0].cast("int"))
-    day = F.when(iso | iso_t, sub(9, 2)).when(us, us_parts[1].cast("int"))
-    hour = F.when(iso_t, sub(12, 2)).otherwise(F.lit(0))
-    minute = F.when(iso_t, sub(15, 2)).otherwise(F.lit(0))
-    second = F.when(iso_t, sub(18, 2)).otherwise(F.lit(0))
-
-    date = F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
-    time_ok = (hour < 24) & (minute < 60) & (second < 60)
-    seconds = (
-        F.unix_date(date).cast("bigint") * SECONDS_PER_DAY
-        + hour.cast("bigint") * 3600
-        + minute.cast("bigint") * 60
-        + second.cast("bigint")
+    us = t.contains("/")
+    # After the one anchored shape check, fields sit at fixed positions (ISO) or between
+    # '/' (M/D/YYYY); everything else is integer arithmetic, so no date parser runs.
+    year = F.when(us, F.substring_index(t, "/", -1)).otherwise(F.substring(t, 1, 4)).try_cast("int")
+    month = F.when(us, F.substring_index(t, "/", 1)).otherwise(F.substring(t, 6, 2)).try_cast("int")
+    day = F.when(us, F.substring_index(F.substring_index(t, "/", 2), "/", -1)).otherwise(
+        F.substring(t, 9, 2)).try_cast("int")
+    timed = F.length(t) == 19
+    hour = F.when(timed, F.substring(t, 12, 2).try_cast("int")).otherwise(F.lit(0))
+    minute = F.when(timed, F.substring(t, 15, 2).try_cast("int")).otherwise(F.lit(0))
+    second = F.when(timed, F.substring(t, 18, 2).try_cast("int")).otherwise(F.lit(0))
+    month_ok = (month >= 1) & (month <= 12)
+    first_of_month = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
+    valid = (
+        t.rlike(_DATE_SHAPE) & month_ok & (day >= 1)
+        & (day <= F.dayofmonth(F.last_day(first_of_month)))
+        & (hour < 24) & (minute < 60) & (second < 60)
     )
-    return F.when(date.isNotNull() & time_ok, seconds)
+    days = F.unix_date(first_of_month).cast("bigint") + day.cast("bigint") - 1
+    seconds = days * SECONDS_PER_DAY + hour.cast("bigint") * 3600 + minute.cast("bigint") * 60 + second.cast("bigint")
+    return F.when(valid, seconds)
 
 
 def epoch_day(c: Column | str) -> Column:
