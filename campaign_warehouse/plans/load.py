@@ -325,7 +325,8 @@ class LoadRun:
 
     def _register(self, entry: dict) -> None:
         path = entry["changes"]
-        self.committed.append(path)
+        if path is not None:
+            self.committed.append(path)
         for d in entry["campaign_days"]:
             self.latest["campaign_daily"][d] = path
             self.latest["order_daily"][d] = path
@@ -504,14 +505,53 @@ class LoadRun:
                          new_order=m["new_ad_order"], new_creative=m["new_creative"])
         else:
             entry.update(status="rejected_sums")
-        self._log(entry)
+        self._log([entry])
         if entry["status"] == "committed":
             self._register(entry)
             self._bad = 0
         return entry
 
-    def _log(self, entry: dict) -> None:
-        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+    def _log(self, entries: list[dict]) -> None:
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def _load_batched(self, candidates: list[FileInfo], rows_path: str) -> bool:
+        """Evaluate and log all candidate files in a few passes (see batch_load). The
+        committed files share one changeset, carried by the last of them. False when
+        the run needs the file-by-file path instead; nothing is logged then."""
+        from campaign_warehouse.plans.batch_load import BatchLoad
+
+        batch = BatchLoad(self, candidates, rows_path)
+        outcome = batch.evaluate()
+        if outcome is None:
+            return False
+        committed, _, result = outcome
+        carrier: dict = {"changes": None, "new_campaign": 0, "new_order": 0, "new_creative": 0,
+                         "campaign_days": [], "creative_days": []}
+        if committed:
+            tables = batch.final_tables(result)
+            path = f"{self.run_dir}/changes/batch-{uuid.uuid4().hex}"
+            reduce(DataFrame.unionByName, [to_changes(tables[n], n, committed[-1])
+                                           for n in (*DIM_TABLES, *FACT_TABLES)]).write.parquet(path)
+            counts = {r["level"]: int(r["count"])
+                      for r in result["new"].groupBy("level").count().collect()}
+            carrier = {"changes": path, "new_campaign": counts.get("campaign", 0),
+                       "new_order": counts.get("order", 0), "new_creative": counts.get("creative", 0),
+                       "campaign_days": list(result["days_add"]), "creative_days": list(result["days_rep"])}
+        done = set(committed)
+        entries = []
+        for info in candidates:
+            entry = {
+                "load_rank": info.load_rank, "source_file": info.source_file, "kept_rows": info.kept_rows,
+                "campaigns": info.campaigns, "orders": info.orders, "creatives": info.creatives,
+                "changes": None, "new_campaign": 0, "new_order": 0, "new_creative": 0,
+                "campaign_days": [], "creative_days": [],
+                "status": "committed" if info.load_rank in done else "rejected_sums",
+            }
+            if committed and info.load_rank == committed[-1]:
+                entry.update(carrier)
+            entries.append(entry)
+        self._log(entries)
+        return True
 
     def _read_log(self) -> dict[int, dict]:
         try:
@@ -522,10 +562,20 @@ class LoadRun:
 
     # -- the run -------------------------------------------------------------------------
 
-    def run(self, max_files: int | None = None, publish: bool = True) -> DataFrame:
+    def run(self, max_files: int | None = None, publish: bool = True, batched: bool = True) -> DataFrame:
+        """Verdict rows of all selected files. A fresh, complete run is evaluated in a
+        few passes over all files (``batched``); a stopped run, a run limited by
+        ``max_files`` and runs the passes can't model go file by file."""
         infos, rows_path = self._prepare()
         logged = self._read_log()
         self._init_state(logged)
+        candidates = [i for i in infos if i.precheck() is None]
+        if batched and not logged and max_files is None and candidates:
+            if self._load_batched(candidates, rows_path):
+                logged = self._read_log()
+                self.committed = []
+                self.latest = {name: {} for name in FACT_TABLES}
+                self._init_state(logged)
         report, processed, finished = [], 0, True
         for info in infos:
             if info.load_rank in logged:
@@ -579,10 +629,10 @@ def ordered_selection(files: DataFrame, by_arrival: bool = False) -> DataFrame:
 
 def load_files(spark: SparkSession, feed: Feed, warehouse: Warehouse, files: DataFrame,
                run_id: str | None = None, by_arrival: bool = False, max_files: int | None = None,
-               publish: bool = True) -> DataFrame:
+               publish: bool = True, batched: bool = True) -> DataFrame:
     """Load the given files (a frame with file_name and modified_at) in order, each
     all-or-nothing, and return one verdict row per file. The listing of files is one row
     per file, so ordering it is bounded by the number of files."""
     selection = ordered_selection(files, by_arrival)
     run = LoadRun(spark, feed, warehouse, selection, run_id or uuid.uuid4().hex)
-    return run.run(max_files=max_files, publish=publish)
+    return run.run(max_files=max_files, publish=publish, batched=batched)
