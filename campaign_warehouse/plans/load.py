@@ -269,6 +269,10 @@ class LoadRun:
             return untouched
         return untouched.unionByName(self.fact_days(name, changed))
 
+    def current_tables(self) -> dict[str, DataFrame]:
+        """The six tables as the committed files of this run left them."""
+        return {**self.dims(), **{n: self.full_fact(n) for n in FACT_TABLES}}
+
     def totals(self) -> DataFrame:
         """Current per-campaign totals: base totals overlaid by the latest committed values
         (the changeset with the highest load_rank wins)."""
@@ -563,14 +567,15 @@ class LoadRun:
     # -- the run -------------------------------------------------------------------------
 
     def run(self, max_files: int | None = None, publish: bool = True, batched: bool = True) -> DataFrame:
-        """Verdict rows of all selected files. A fresh, complete run is evaluated in a
-        few passes over all files (``batched``); a stopped run, a run limited by
-        ``max_files`` and runs the passes can't model go file by file."""
+        """Verdict rows of all selected files. Files not yet logged are evaluated in a
+        few passes over all of them (``batched``), starting from the state the logged
+        files left; a run limited by ``max_files`` and runs the passes can't model go
+        file by file."""
         infos, rows_path = self._prepare()
         logged = self._read_log()
         self._init_state(logged)
-        candidates = [i for i in infos if i.precheck() is None]
-        if batched and not logged and max_files is None and candidates:
+        candidates = [i for i in infos if i.precheck() is None and i.load_rank not in logged]
+        if batched and max_files is None and candidates:
             if self._load_batched(candidates, rows_path):
                 logged = self._read_log()
                 self.committed = []

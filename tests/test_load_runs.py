@@ -169,3 +169,18 @@ def test_rejected_file_takes_no_surrogate_ids(spark, feed_dir, tmp_path):
     day4 = {r["campaign_id"]: r["impression_count"]
             for r in wh.table("campaign_daily").filter(f"log_date = {D1 + 3 * DAY}").collect()}
     assert day4 == {2: 15}
+
+
+def test_resumed_run_equals_uninterrupted_run(spark, feed_dir, tmp_path):
+    whole, wh_whole = _load(spark, feed_dir, tmp_path, True)
+    feed = Feed(spark, feed_dir)
+    wh = Warehouse.create(spark, str(tmp_path / "wh-resumed"), feed.stored())
+    files = feed.dated_files.select("file_name", "modified_at")
+    # Stopped after two loaded files, then started again with the same id: the first
+    # part runs file by file, the rest in passes from the state the first part left.
+    load_files(spark, feed, wh, files, run_id="stopped", max_files=2).collect()
+    resumed = {r["source_file"]: tuple(r) for r in load_files(spark, feed, wh, files, run_id="stopped").collect()}
+    assert resumed == whole
+    for name in WAREHOUSE_TABLES:
+        a, b = wh.table(name), wh_whole.table(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
