@@ -212,7 +212,9 @@ class LoadRun:
         kept = prepare.filter_advertisers(rows, self.feed.advertiser_list)
         parsed = prepare.with_problems(prepare.parse_fields(
             prepare.attach_advertiser(kept, self.feed.advertiser_list)))
-        parsed.repartition("load_rank").write.partitionBy("load_rank").parquet(rows_path)
+        # Range partitioning by (file, line) keeps each file's rows in few output files and
+        # splits a file that holds a large share of all rows across many tasks.
+        parsed.repartitionByRange("load_rank", "line_no").write.partitionBy("load_rank").parquet(rows_path)
         written = self.spark.read.parquet(rows_path)
         stats = written.groupBy("load_rank").agg(
             F.count(F.lit(1)).alias("kept_rows"),

@@ -60,8 +60,11 @@ class Warehouse:
 
     def write_fact_days(self, name: str, rows: DataFrame) -> None:
         """Replace exactly the log_date partitions present in ``rows``. A day with no rows
-        in ``rows`` is left as it is, so callers always pass full day contents."""
-        (rows.select(*COLUMNS[name]).repartition("log_date")
+        in ``rows`` is left as it is, so callers always pass full day contents. Rows are
+        range-partitioned by (log_date, key): a day's rows stay in few files, and a day
+        holding a large share of the rows is split across tasks instead of one."""
+        cols = COLUMNS[name]
+        (rows.select(*cols).repartitionByRange("log_date", cols[0])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("log_date").parquet(self.table_path(name)))
 

@@ -85,7 +85,7 @@ def stream_campaign_day_totals(spark: SparkSession, rows_landing: str, report_fi
         # by the same job.
         staging = f"{checkpoint.rstrip('/')}/merge/{batch_id}-{uuid.uuid4().hex}"
         merged.write.parquet(staging)
-        (spark.read.parquet(staging).repartition("log_date").write.mode("overwrite")
+        (spark.read.parquet(staging).repartitionByRange("log_date", "external_campaign_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(sink))
 
     q = (running.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
