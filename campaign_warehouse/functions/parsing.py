@@ -26,9 +26,17 @@ def _col(c: Column | str) -> Column:
 
 def parse_integer(c: Column | str) -> Column:
     """Text to a signed 64-bit integer; null unless the trimmed text is a whole number
-    that fits. Leading zeros and a '+' sign are accepted ('007' is 7)."""
+    that fits. Leading zeros and a '+' sign are accepted ('007' is 7).
+
+    The result equals ``when(t rlike _INTEGER, try_cast(t as bigint))`` for the text
+    ``t`` with spaces trimmed. The ANSI cast already takes only an optional sign and
+    digits, but it also drops control characters at either end; requiring a sign or
+    digit first and a digit last rules those out. No regular expression runs per value.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
+    ends = last.between("0", "9") & (first.between("0", "9") | first.isin("+", "-"))
+    return F.when(ends, t.try_cast("bigint"))
 
 
 def integer_text_invalid(c: Column | str) -> Column:

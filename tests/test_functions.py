@@ -53,3 +53,36 @@ def test_file_name_rules(spark):
     got = {r[0]: (r[1], r[2], r[3]) for r in df.select(
         "file_name", is_month_file("file_name", 2016, 5), is_dated_csv("file_name"), name_date("file_name")).collect()}
     assert got == names
+
+
+def _integer_or_none(text):
+    """Plain-Python statement of the integer rule: spaces trimmed, optional sign, digits,
+    within the signed 64-bit range."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", t, flags=re.ASCII):
+        return None
+    v = int(t)
+    return v if -(1 << 63) <= v < (1 << 63) else None
+
+
+def test_parse_integer_matches_plain_rule(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["0", "7", "9", "+", "-", " ", "\t", "\n", "\x00", "\x1f", ".", "e", "x",
+                              "\u00a0", "\u3000", "\u0663", "\uff17", "9223372036854775807",
+                              "9223372036854775808", "00"])
+    texts = st.lists(st.one_of(st.none(), st.lists(pieces, max_size=6).map("".join)), min_size=50, max_size=50)
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        got = [r[0] for r in df.select(parse_integer("s")).collect()]
+        assert got == [_integer_or_none(v) for v in values]
+
+    check()
