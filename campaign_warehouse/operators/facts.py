@@ -39,10 +39,11 @@ def creative_daily(valid: DataFrame) -> DataFrame:
 
 def clear_day(facts: DataFrame, log_date: int | None) -> DataFrame:
     """Facts without the rows whose log_date equals the given epoch seconds exactly.
-    Another hour of the same calendar day stays; None clears nothing."""
+    Another hour of the same calendar day stays, and so does a row without a log_date;
+    None clears nothing."""
     if log_date is None:
         return facts
-    return facts.filter(F.col("log_date") != F.lit(int(log_date)))
+    return facts.filter(~F.col("log_date").eqNullSafe(F.lit(int(log_date))))
 
 
 def upsert_additive(stored: DataFrame, contribution: DataFrame, key: str) -> DataFrame:
