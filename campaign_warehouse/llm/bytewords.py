@@ -97,7 +97,7 @@ class WordTable:
     table holds half as many words as it has slots; the caller starts a new one when full.
     """
 
-    def __init__(self, bits: int = 21):
+    def __init__(self, bits: int = 22):
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
         self.keys = np.zeros(1 << bits, np.uint64)
         self.numbers = np.full(1 << bits, -1, np.int32)

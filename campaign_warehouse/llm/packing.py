@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,7 @@ class WordTokenizer:
             new, total = slice(self.table.size + 1, self.table.size + 1 + len(ids)), int(sizes.sum())
             while self.used + total > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.used:self.used + total] = np.fromiter((i for x in ids for i in x), np.uint32, total)
+            self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(ids), np.uint32, total)
             self.count[new], self.first[new] = sizes, self.used + np.cumsum(sizes) - sizes
             self.used += total
             self.table.add(hashes[part])
