@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_warehouse.llm import packing, quality_rules, secret_scan
+from campaign_warehouse.llm import jaccard_join, packing, quality_rules, secret_scan
 from campaign_warehouse.llm.store import keep
 from campaign_warehouse.sources.tables import read_table
 
@@ -43,3 +43,8 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are linked by 4-word shingle sets with a similarity of 0.85 or more."""
+    return jaccard_join.join_documents(read_table(spark, data_dir, "documents"), words=4, percent=85)
