@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_warehouse.llm import jaccard_join, packing, quality_rules, secret_scan
+from campaign_warehouse.llm import jaccard_join, mixing, neighbours, packing, page_text, quality_model, quality_rules, secret_scan
 from campaign_warehouse.llm.store import keep
 from campaign_warehouse.sources.tables import read_table
 
@@ -48,3 +48,32 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are linked by 4-word shingle sets with a similarity of 0.85 or more."""
     return jaccard_join.join_documents(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that good text makes up 94 % of all tokens, poor
+    text 5 % and toxic text 1 %."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                       read_table(spark, data_dir, "labels"), {"good": 0.94, "poor": 0.05, "toxic": 0.01}, ["doc_id"])
+    shares = [F.get("posteriors", F.lit(i)).alias(f"p_{domain}") for i, domain in enumerate(mixing.DOMAINS)]
+    return mixed.select("doc_id", "n_tokens", *shares, "rate")
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.search(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def render_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return page_text.render(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a model that has never seen a fifth of them."""
+    docs, labels = read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_model.fit(docs.join(labels.where(~held_out), "doc_id"))
+    return quality_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
