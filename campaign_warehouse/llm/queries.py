@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_warehouse.llm import jaccard_join, mixing, neighbours, packing, page_text, quality_model, quality_rules, secret_scan
+from campaign_warehouse.llm import jaccard_join, language_model, mixing, neighbours, packing, page_text, quality_model, quality_rules, secret_scan
 from campaign_warehouse.llm.store import keep
 from campaign_warehouse.sources.tables import read_table
 
@@ -77,3 +77,10 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model.fit(docs.join(labels.where(~held_out), "doc_id"))
     return quality_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is as language, by a model that has never seen a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
