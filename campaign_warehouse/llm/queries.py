@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_warehouse.llm import jaccard_join, language_model, mixing, neighbours, packing, page_text, quality_model, quality_rules, secret_scan
+from campaign_warehouse.llm import jaccard_join, language_model, mixing, neighbours, packing, page_text, quality_model, quality_rules, repeats, secret_scan
 from campaign_warehouse.llm.store import keep
 from campaign_warehouse.sources.tables import read_table
 
@@ -84,3 +84,9 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = language_model.score(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stood earlier in the corpus, and a digest of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), digest=True)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256"))
