@@ -120,7 +120,8 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     answers: dict[int, tuple[int, np.ndarray]] = {}
     for x in range(total - 1):
         high = int(np.searchsorted(size, size[x] * 100 / percent, "right"))
-        if high <= x + 1:
+        # A partner is no smaller, so it would share at least this part of the set.
+        if high <= x + 1 or 100 * len(grams[x]) < percent * size[x]:
             continue
         known = answers.get(int(model[x]))
         if known is not None and known[0] >= high:
