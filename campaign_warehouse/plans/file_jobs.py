@@ -130,19 +130,23 @@ def stale_creative_rows(spark: SparkSession, data_dir: str, file_name: str | Non
     )
 
 
+# Stands for the latest stored day; None is a day that nothing was stored on.
+LATEST = "latest"
+
+
 def _latest_day(df: DataFrame) -> int | None:
     return df.agg(F.max("log_date").alias("d")).first()["d"]
 
 
-def clear_campaign_day(spark: SparkSession, data_dir: str, log_date: int | None = None) -> DataFrame:
-    """Campaign facts without one day (default: the latest stored day)."""
+def clear_campaign_day(spark: SparkSession, data_dir: str, log_date: int | str | None = LATEST) -> DataFrame:
+    """Campaign facts without one day (default: the latest stored day; None clears nothing)."""
     stored = Feed(spark, data_dir).stored()["campaign_daily"]
-    day = log_date if log_date is not None else _latest_day(stored)
+    day = _latest_day(stored) if log_date == LATEST else log_date
     return facts.clear_day(stored, day).select(*fact_columns(CAMPAIGN))
 
 
-def clear_order_day(spark: SparkSession, data_dir: str, log_date: int | None = None) -> DataFrame:
-    """Order facts without one day (default: the latest stored day)."""
+def clear_order_day(spark: SparkSession, data_dir: str, log_date: int | str | None = LATEST) -> DataFrame:
+    """Order facts without one day (default: the latest stored day; None clears nothing)."""
     stored = Feed(spark, data_dir).stored()["order_daily"]
-    day = log_date if log_date is not None else _latest_day(stored)
+    day = _latest_day(stored) if log_date == LATEST else log_date
     return facts.clear_day(stored, day).select(*fact_columns(ORDER))

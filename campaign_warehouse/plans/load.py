@@ -18,6 +18,7 @@ same ``run_id`` skips the files already logged and publishes the same result.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections import defaultdict
 from dataclasses import dataclass, field
@@ -138,7 +139,9 @@ def disagreeing(totals: DataFrame) -> DataFrame:
                                             at("creative").alias("k"))
     agree = (F.col("c").isNotNull() & F.col("o").isNotNull() & F.col("k").isNotNull()
              & (F.col("c") == F.col("o")) & (F.col("o") == F.col("k")))
-    return per.filter(~agree).select("campaign_id")
+    # A campaign whose rows are all gone has nothing to disagree on.
+    present = F.col("c").isNotNull() | F.col("o").isNotNull() | F.col("k").isNotNull()
+    return per.filter(present & ~agree).select("campaign_id")
 
 
 # ---------------------------------------------------------------------------------------
@@ -215,7 +218,8 @@ class LoadRun:
         # Range partitioning by (file, line) keeps each file's rows in few output files and
         # splits a file that holds a large share of all rows across many tasks.
         parsed.repartitionByRange("load_rank", "line_no").write.partitionBy("load_rank").parquet(rows_path)
-        written = self.spark.read.parquet(rows_path)
+        # A selection without kept rows leaves no file to take the columns from.
+        written = self.spark.read.schema(parsed.schema).parquet(rows_path)
         stats = written.groupBy("load_rank").agg(
             F.count(F.lit(1)).alias("kept_rows"),
             F.sum(F.when(F.col("problem"), 1).otherwise(0)).alias("invalid_rows"),
@@ -568,22 +572,21 @@ class LoadRun:
 
     # -- the run -------------------------------------------------------------------------
 
-    def run(self, max_files: int | None = None, publish: bool = True, batched: bool = True) -> DataFrame:
+    def run(self, publish: bool = True, batched: bool = True) -> DataFrame:
         """Verdict rows of all selected files. Files not yet logged are evaluated in a
         few passes over all of them (``batched``), starting from the state the logged
-        files left; a run limited by ``max_files`` and runs the passes can't model go
-        file by file."""
+        files left; runs the passes can't model go file by file."""
         infos, rows_path = self._prepare()
         logged = self._read_log()
         self._init_state(logged)
         candidates = [i for i in infos if i.precheck() is None and i.load_rank not in logged]
-        if batched and max_files is None and candidates:
+        if batched and candidates:
             if self._load_batched(candidates, rows_path):
                 logged = self._read_log()
                 self.committed = []
                 self.latest = {name: {} for name in FACT_TABLES}
                 self._init_state(logged)
-        report, processed, finished = [], 0, True
+        report = []
         for info in infos:
             if info.load_rank in logged:
                 entry = logged[info.load_rank]
@@ -593,17 +596,22 @@ class LoadRun:
             if status is not None:
                 report.append(info.report_row(status))
                 continue
-            if max_files is not None and processed >= max_files:
-                finished = False
-                break
             entry = self._load_file(info, rows_path)
-            processed += 1
             report.append(info.report_row(entry["status"]))
-        if finished and publish:
+        if publish and not self._published():
             self.publish()
+            self.spark.createDataFrame([(self.run_id,)], "run_id string").write.mode("overwrite").parquet(f"{self.run_dir}/published")
         schema = "source_file string, status string, kept_rows bigint, campaigns bigint, orders bigint, creatives bigint"
         return self.spark.createDataFrame(report, schema).select(*REPORT_COLUMNS)
 
+    def _published(self) -> bool:
+        """Whether this run has reached the warehouse. Starting it again then only reports:
+        its days may have been corrected by later loads since."""
+        try:
+            return not self.spark.read.schema("run_id string").parquet(f"{self.run_dir}/published").isEmpty()
+        except AnalysisException:
+            return False
+
     def publish(self) -> None:
         """Write the committed changes into the warehouse tables. Repeating a publish
         (after a crash, or on a restart of a finished run) gives the same tables."""
@@ -635,11 +643,13 @@ def ordered_selection(files: DataFrame, by_arrival: bool = False) -> DataFrame:
 
 
 def load_files(spark: SparkSession, feed: Feed, warehouse: Warehouse, files: DataFrame,
-               run_id: str | None = None, by_arrival: bool = False, max_files: int | None = None,
+               run_id: str | None = None, by_arrival: bool = False,
                publish: bool = True, batched: bool = True) -> DataFrame:
     """Load the given files (a frame with file_name and modified_at) in order, each
     all-or-nothing, and return one verdict row per file. The listing of files is one row
     per file, so ordering it is bounded by the number of files."""
     selection = ordered_selection(files, by_arrival)
-    run = LoadRun(spark, feed, warehouse, selection, run_id or uuid.uuid4().hex)
-    return run.run(max_files=max_files, publish=publish, batched=batched)
+    # The files belong to the run's identity: the same ID with other files is another run.
+    names = "\n".join(r["file_name"] for r in selection.orderBy("load_rank").select("file_name").collect())
+    identity = f"{run_id or uuid.uuid4().hex}-{hashlib.sha256(names.encode()).hexdigest()[:16]}"
+    return LoadRun(spark, feed, warehouse, selection, identity).run(publish=publish, batched=batched)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ class Warehouse:
         df = self.spark.read.parquet(self.table_path(name))
         if exclude_batch is not None and name in DIM_TABLES:
             df = df.filter(F.col("load_batch") != F.lit(exclude_batch))
-        return df.select(*COLUMNS[name])
+        # Partition values are read back in the smallest type that fits.
+        return df.select(*[F.col(c).cast("bigint") if c == "log_date" else F.col(c) for c in COLUMNS[name]])
 
     def tables(self, exclude_batch: str | None = None) -> dict[str, DataFrame]:
         return {name: self.table(name, exclude_batch) for name in WAREHOUSE_TABLES}
@@ -82,11 +84,19 @@ class Warehouse:
 def write_tables(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Persist six candidate tables into a warehouse folder and read them back.
 
-    Dimensions are appended as a new batch partition (rewriting the same batch again
-    leaves the same rows); facts are stored by log_date and only the days present in the
+    Dimension rows are appended unless their surrogate key is stored already; facts are stored by log_date and only the days present in the
     candidates are rewritten. Returns table_name and the row count read back.
     """
-    wh = Warehouse.create(spark, path, tables)
+    wh = Warehouse(spark, path)
+    for name in DIM_TABLES:
+        rows = tables[name].select(*COLUMNS[name])
+        try:
+            rows = rows.join(wh.table(name).select(COLUMNS[name][0]), COLUMNS[name][0], "left_anti")
+        except AnalysisException:  # a new warehouse
+            pass
+        rows.withColumn("load_batch", F.lit(INITIAL_BATCH)).write.mode("append").partitionBy("load_batch").parquet(wh.table_path(name))
+    for name in FACT_TABLES:
+        wh.write_fact_days(name, tables[name])
     parts = [wh.table(name).groupBy().count().select(F.lit(name).alias("table_name"),
                                                       F.col("count").alias("rows"))
              for name in WAREHOUSE_TABLES]

@@ -10,6 +10,8 @@ nor repeats a landed file. Each job runs until the landed files are processed
 
 from __future__ import annotations
 
+import hashlib
+
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -180,12 +182,14 @@ def stream_load_reports(spark: SparkSession, listing_landing: str, feed, warehou
     from campaign_warehouse.plans.warehouse import Warehouse
 
     wh = Warehouse(spark, warehouse_path)
+    # Batch numbers start anew with each checkpoint, so that is part of a run's identity.
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         landed = batch.filter(is_dated_csv("file_name")).select("file_name", "modified_at")
         if landed.isEmpty():
             return
-        report = load_files(spark, feed, wh, landed, run_id=f"stream-{batch_id}", by_arrival=True)
+        report = load_files(spark, feed, wh, landed, run_id=f"stream-{stream}-{batch_id}", by_arrival=True)
         arrivals = landed.withColumnRenamed("file_name", "source_file")
         (report.join(arrivals, "source_file", "left").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from campaign_warehouse.plans.feed import Feed
-from campaign_warehouse.plans.load import load_files
+from campaign_warehouse.plans.load import LoadRun, load_files
 from campaign_warehouse.plans.warehouse import Warehouse
 from campaign_warehouse.schema import COUNTERS, REQUIRED_HEADERS, WAREHOUSE_TABLES
 
@@ -171,16 +171,69 @@ def test_rejected_file_takes_no_surrogate_ids(spark, feed_dir, tmp_path):
     assert day4 == {2: 15}
 
 
-def test_resumed_run_equals_uninterrupted_run(spark, feed_dir, tmp_path):
+class Stopped(Exception):
+    pass
+
+
+def test_resumed_run_equals_uninterrupted_run(spark, feed_dir, tmp_path, monkeypatch):
     whole, wh_whole = _load(spark, feed_dir, tmp_path, True)
     feed = Feed(spark, feed_dir)
     wh = Warehouse.create(spark, str(tmp_path / "wh-resumed"), feed.stored())
     files = feed.dated_files.select("file_name", "modified_at")
     # Stopped after two loaded files, then started again with the same id: the first
     # part runs file by file, the rest in passes from the state the first part left.
-    load_files(spark, feed, wh, files, run_id="stopped", max_files=2).collect()
+    load_one, loaded = LoadRun._load_file, []
+
+    def stopping(self, info, rows_path):
+        if len(loaded) == 2:
+            raise Stopped
+        loaded.append(info.source_file)
+        return load_one(self, info, rows_path)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LoadRun, "_load_file", stopping)
+        with pytest.raises(Stopped):
+            load_files(spark, feed, wh, files, run_id="stopped", batched=False)
     resumed = {r["source_file"]: tuple(r) for r in load_files(spark, feed, wh, files, run_id="stopped").collect()}
     assert resumed == whole
     for name in WAREHOUSE_TABLES:
         a, b = wh.table(name), wh_whole.table(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def _contents(wh):
+    return {name: sorted(map(tuple, wh.table(name).collect()), key=repr) for name in WAREHOUSE_TABLES}
+
+
+def test_a_run_id_covers_only_its_own_files_and_is_published_once(spark, feed_dir, tmp_path):
+    feed = Feed(spark, feed_dir)
+    wh = Warehouse.create(spark, str(tmp_path / "wh-repeat"), feed.stored())
+    files = feed.dated_files.select("file_name", "modified_at")
+    names = [r["file_name"] for r in files.orderBy("file_name").collect()]
+    one, other = (files.filter(files.file_name == n) for n in (names[0], names[1]))
+    load_files(spark, feed, wh, one, run_id="same")
+    before = _contents(wh)
+    load_files(spark, feed, wh, other, run_id="same")
+    both = _contents(wh)
+    assert both != before
+    # Starting the older run again changes nothing, whatever has been loaded since.
+    load_files(spark, feed, wh, one, run_id="same")
+    assert _contents(wh) == both
+
+
+def test_a_selection_without_kept_rows_gives_no_rows(spark, feed_dir, tmp_path):
+    feed = Feed(spark, feed_dir)
+    wh = Warehouse.create(spark, str(tmp_path / "wh-empty"), feed.stored())
+    files = feed.dated_files.select("file_name", "modified_at").filter("false")
+    assert load_files(spark, feed, wh, files).count() == 0
+
+
+def test_writing_the_same_tables_again_changes_nothing(spark, feed_dir, tmp_path):
+    from campaign_warehouse.plans.warehouse import write_tables
+
+    _, wh = _load(spark, feed_dir, tmp_path, True)
+    before = _contents(wh)
+    rows = {name: spark.createDataFrame(wh.table(name).collect(), wh.table(name).schema) for name in WAREHOUSE_TABLES}
+    write_tables(spark, wh.path, rows)
+    assert _contents(wh) == before
+    assert dict(wh.table("campaign_daily").dtypes)["log_date"] == "bigint"
