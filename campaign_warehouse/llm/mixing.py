@@ -24,10 +24,11 @@ from __future__ import annotations
 
 from math import log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaign_warehouse.llm.native import count_chars, words
+from campaign_warehouse.llm.native import count_chars
 from campaign_warehouse.llm.store import keep
 
 DOMAINS = {  # what the labels say about the documents of each domain
@@ -39,18 +40,21 @@ SAMPLE_ROWS = 20_000
 WORDS_PER_DOMAIN = 100
 
 
-def features(text: Column) -> Column:
-    """The different words of a text in lower case without punctuation at their ends, and
-    marks for texts of odd form."""
-    own = words(text)
-    size = F.greatest(F.size(own), F.lit(1))
-    letters = F.greatest(F.length(F.coalesce(text, F.lit(""))), F.lit(1))
-    plain = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D.,;:!?]+"), "")
-    marks = F.array_compact(F.array(
-        F.when(count_chars(text, r"\p{Lu}") > 0.4 * letters, F.lit("<capitals>")),
-        F.when(count_chars(text, r"[#*$%&|<>]") > 0.2 * size, F.lit("<symbols>")),
-        F.when(F.size(F.array_distinct(own)) < 0.35 * size, F.lit("<repeats>"))))
-    return F.concat(F.array_distinct(plain), marks)
+def describe(docs: DataFrame) -> DataFrame:
+    """Add ``_features``, the different words of ``text`` in lower case with marks for texts
+    of odd form, and ``n_tokens``, how many words the text has. Punctuation separates words.
+
+    Each step's columns are used more than once by the next, so Spark works them out once.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    split = docs.withColumn("_words", F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D.,;:!?]+"), ""))
+    counted = split.withColumn("_distinct", F.array_distinct("_words")).withColumn("n_tokens", F.size("_words").cast("bigint"))
+    size = F.greatest(F.col("n_tokens"), F.lit(1))
+    marks = {"<capitals>": count_chars(text, r"\p{Lu}") > 0.4 * F.greatest(F.length(text), F.lit(1)),
+             "<symbols>": count_chars(text, r"[#*$%&|<>]") > 0.2 * size,
+             "<repeats>": F.size("_distinct") < 0.35 * size}
+    return counted.withColumn("_features", F.concat("_distinct", F.array(*[
+        F.when(holds, F.lit(mark)).otherwise("") for mark, holds in marks.items()]))).drop("_words", "_distinct")
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Column | None:
@@ -59,13 +63,13 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     sample = labels.select("doc_id", domain.alias("domain")).where("doc_id is not null and domain is not null") \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample_rows)
     # The sample's size is bounded by the parameter, so it goes to every task.
-    known = keep(docs.join(F.broadcast(sample), "doc_id").select("domain", features(F.col("text")).alias("_features")), "labelled")
+    known = keep(describe(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).select("domain", "_features"), "labelled")
     total = {r["domain"]: r["n"] for r in known.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not total:
         return None
     everything = sum(total.values())
     sizes = F.create_map(*[F.lit(x) for item in total.items() for x in item])
-    seen = known.select("domain", F.explode("_features").alias("word")).groupBy("word").agg(
+    seen = known.select("domain", F.explode("_features").alias("word")).where("word != ''").groupBy("word").agg(
         F.count(F.lit(1)).alias("_all"), *[F.sum((F.col("domain") == i).cast("int")).alias(f"n{i}") for i in range(len(DOMAINS))])
     each = seen.where("_all >= 5").withColumn("domain", F.explode(F.array(*[F.lit(i) for i in total])))
     inside = F.get(F.array(*[F.col(f"n{i}") for i in range(len(DOMAINS))]), F.col("domain"))
@@ -92,31 +96,38 @@ def _log_scores(table: dict[str, list[int]], total: list[int]) -> Column:
     return F.aggregate(found, start, lambda sums, x: F.zip_with(sums, x, lambda a, b: a + b))
 
 
-def fit_rates(weighed: DataFrame, targets: dict[str, float], steps: int = 40, close: float = 0.002) -> Column:
+def fit_rates(weighed: DataFrame, targets: dict[str, float], steps: int = 12, close: float = 0.002) -> Column:
     """The rate of each row of ``weighed`` (``n_tokens``, ``posteriors``), as an expression.
 
     ``targets`` are the domains' shares; the whole is as many tokens as the documents have
-    of the domains wanted, so that those keep rates near 1.
+    of the domains wanted, so that those keep rates near 1. A step is scaled by how much the
+    totals of the domains move together when the rates above 0 move, which one sum per pair
+    of domains tells, so a few steps do.
     """
     p = [F.get("posteriors", F.lit(i)) for i in range(len(DOMAINS))]
 
-    def sums(rate: Column) -> list[float]:
-        return [float(x or 0) for x in weighed.agg(*[F.sum(F.col("n_tokens") * rate * x) for x in p]).first()]
+    def sums(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        rated = weighed.select("n_tokens", "posteriors", rate.alias("_rate"))
+        movable = F.when(F.col("_rate") > 0, F.col("n_tokens")).otherwise(0)
+        row = rated.agg(*[F.sum(F.col("n_tokens") * F.col("_rate") * x) for x in p],
+                        *[F.sum(movable * x * y) for x in p for y in p]).first()
+        values = np.array([float(x or 0) for x in row])
+        return values[:len(p)], values[len(p):].reshape(len(p), len(p))
 
     rate, slopes = F.lit(1.0), []
-    have = sums(rate)
-    share = [targets.get(d, 0.0) / max(sum(targets.values()), 1e-12) for d in DOMAINS]
-    whole = min([h / s for h, s in zip(have, share) if s > 0.5] or [sum(have)])
-    now = have
+    now, together = sums(rate)
+    have = np.maximum(now, 1e-9)
+    share = np.array([targets.get(d, 0.0) for d in DOMAINS]) / max(sum(targets.values()), 1e-12)
+    whole = min([h / s for h, s in zip(now, share) if s > 0.5] or [now.sum()])
     for _ in range(steps):
-        # Each domain's difference counts in proportion to its size, so small ones converge too.
-        slope = [(n - s * whole) / h if h > 0 else 0.0 for n, s, h in zip(now, share, have)]
-        if max(map(abs, slope)) < close:
+        # A domain without any text can't be moved.
+        off = np.where(now > 0, now - share * whole, 0.0)
+        if max(abs(off) / have) < close:
             break
-        slopes.append(F.array(*map(F.lit, slope)))
+        slopes.append(F.array(*map(F.lit, np.linalg.solve(together + np.diag(0.01 * have), off).tolist())))
         rate = F.aggregate(F.array(*slopes), F.lit(1.0), lambda r, g: F.greatest(
             F.lit(0.0), r - sum((x * F.get(g, F.lit(i)) for i, x in enumerate(p)), F.lit(0.0))))
-        now = sums(rate)
+        now, together = sums(rate)
     return rate
 
 
@@ -125,8 +136,7 @@ def weigh(docs: DataFrame, scores: Column | None) -> DataFrame:
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_tokens", "posteriors")]
     if scores is None:
         scores = F.array(*[F.lit(0.0 if i == 0 else -1e9) for i in range(len(DOMAINS))])
-    scored = docs.select(*kept, F.size(words(F.col("text"))).cast("bigint").alias("n_tokens"),
-                         features(F.col("text")).alias("_features")).select(*kept, "n_tokens", scores.alias("_scores"))
+    scored = describe(docs.select(*kept)).select(*kept, "n_tokens", scores.alias("_scores"))
     odds = scored.withColumn("_odds", F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores"))))
     total = F.aggregate("_odds", F.lit(0.0), lambda a, x: a + x)
     return odds.withColumn("_sum", total).select(*kept, "n_tokens", F.transform("_odds", lambda x: x / F.col("_sum")).alias("posteriors"))
