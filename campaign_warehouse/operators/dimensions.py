@@ -110,9 +110,3 @@ def new_dimension_rows(parsed_kept: DataFrame, assigned: DataFrame, ids: DataFra
         cols.append(F.coalesce("preview_url", F.lit("")).alias("preview_url"))
     cols.append(F.col(parent.key))
     return out.select(*cols)
-
-
-def insert_new(dim: DataFrame, new_rows: DataFrame, level: Level) -> DataFrame:
-    """The dimension with the new rows appended; stored rows unchanged."""
-    cols = list(level.dim_columns)
-    return dim.select(*cols).unionByName(new_rows.select(*cols))

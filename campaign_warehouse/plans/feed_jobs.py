@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from campaign_warehouse.operators import checks, facts, prepare
 from campaign_warehouse.plans.feed import Feed
+from campaign_warehouse.session import scratch_path
 from campaign_warehouse.sources import advertisers, files, key_maps
 
 
@@ -86,11 +87,10 @@ def project_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Kept rows of eligible files that cannot be loaded, with reasons. With ``target``,
-    the rows are also written there as their own Parquet table and read back."""
+    """Kept rows of eligible files that cannot be loaded, with reasons, written as their own
+    Parquet table and read back. Without ``target`` it lies in the shared checkpoint folder."""
     bad = prepare.quarantine_bad_rows(Feed(spark, data_dir).parsed)
-    if target is None:
-        return bad
+    target = target or scratch_path(spark, "quarantine")
     bad.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

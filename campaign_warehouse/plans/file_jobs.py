@@ -1,7 +1,9 @@
 """Single-file steps of a load, computed against the stored warehouse of a data folder.
 
 Each takes ``file_name`` (default: the first eligible file in load order, the next file
-a load would take) and returns the step's result without writing anything.
+a load would take). Steps that change a table take ``warehouse``, the folder of the
+warehouse to change, and return the changed table as read back from it. Without one, they
+change a new copy of the stored table in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,16 +13,35 @@ from pyspark.sql import functions as F
 
 from campaign_warehouse.operators import checks, dimensions, facts, prepare
 from campaign_warehouse.plans.feed import Feed
-from campaign_warehouse.schema import CAMPAIGN, COUNTERS, CREATIVE, ORDER, fact_columns
+from campaign_warehouse.plans.warehouse import Warehouse
+from campaign_warehouse.schema import CAMPAIGN, COUNTERS, CREATIVE, DIM_TABLES, ORDER, Level
+from campaign_warehouse.session import scratch_path
+
+
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """The rows as read back from a working table, so that later steps don't repeat them."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _open(spark: SparkSession, path: str | None, name: str, stored: DataFrame) -> Warehouse:
+    """The warehouse at ``path``, or a new one that holds a copy of one stored table."""
+    if path is not None:
+        return Warehouse(spark, path)
+    copy = Warehouse(spark, scratch_path(spark, "warehouse"))
+    (copy.append_dimension_rows if name in DIM_TABLES else copy.write_fact_days)(name, stored)
+    return copy
 
 
 class FileStep:
     """The candidate changes one file would make to a warehouse state."""
 
-    def __init__(self, feed: Feed, file_name: str, tables: dict[str, DataFrame]):
+    def __init__(self, feed: Feed, file_name: str, warehouse: str | None = None):
         self.feed = feed
+        self.warehouse = warehouse
         self.file_name = file_name
-        self.tables = tables
+        self.tables = Warehouse(feed.spark, warehouse).tables() if warehouse else feed.stored()
         self.kept = feed.file_kept(file_name)
 
     @property
@@ -39,9 +60,12 @@ class FileStep:
     def resolved(self) -> DataFrame:
         return dimensions.resolve_keys(self.kept, self.ids())
 
-    def inserted(self, level) -> DataFrame:
-        new_rows = dimensions.new_dimension_rows(self.kept, self.assigned(), self.ids(), level)
-        return dimensions.insert_new(self.tables[level.dim_table], new_rows, level)
+    def insert(self, level: Level) -> DataFrame:
+        """Append the file's new entities to their dimension."""
+        new_rows = _written(dimensions.new_dimension_rows(self.kept, self.assigned(), self.ids(), level), "new-rows")
+        target = _open(self.feed.spark, self.warehouse, level.dim_table, self.tables[level.dim_table])
+        target.append_dimension_rows(level.dim_table, new_rows)
+        return target.table(level.dim_table)
 
     def first_date(self) -> int | None:
         row = checks.first_kept_date(self.kept).first()
@@ -58,20 +82,28 @@ class FileStep:
         return valid.groupBy(level.key, "log_date").agg(last).select(
             level.key, "log_date", *[F.col(f"last.{c}").alias(c) for c in COUNTERS])
 
-    def upserted(self, level) -> DataFrame:
-        stored = self.tables[level.fact_table]
-        if level.additive:
-            cleared = facts.clear_day(stored, self.first_date())
-            return facts.upsert_additive(cleared, self.contribution(level), level.key)
-        return facts.replace_rows(stored, self.contribution(level), level.key)
-
-
-def _step(spark: SparkSession, data_dir: str, file_name: str | None) -> FileStep:
+    def merge(self, level: Level) -> DataFrame:
+        """Merge the file's facts into their table, rewriting only the days they touch."""
+        stored, new = self.tables[level.fact_table], _written(self.contribution(level), "contribution")
+        days = new.select("log_date").distinct()
+        cleared = self.first_date() if level.additive else None
+        if cleared is not None:
+            days = days.unionByName(self.feed.spark.range(1).select(F.lit(cleared).cast("bigint").alias("log_date"))).distinct()
+        touched = stored.join(days, "log_date", "left_semi")
+        merged = (facts.upsert_additive(facts.clear_day(touched, cleared), new, level.key) if level.additive
+                  else facts.replace_rows(touched, new, level.key))
+        merged = _written(merged, "merged")
+        target = _open(self.feed.spark, self.warehouse, level.fact_table, stored)
+        target.write_fact_days(level.fact_table, merged, days)
+        return target.table(level.fact_table)
+
+
+def _step(spark: SparkSession, data_dir: str, file_name: str | None, warehouse: str | None = None) -> FileStep:
     feed = Feed(spark, data_dir)
     name = file_name or feed.first_file()
     if name is None:
         raise ValueError("no eligible report file")
-    return FileStep(feed, name, feed.stored())
+    return FileStep(feed, name, warehouse)
 
 
 def new_entities(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
@@ -87,28 +119,34 @@ def resolve_keys(spark: SparkSession, data_dir: str, file_name: str | None = Non
         "source_file", "line_no", "campaign_id", "order_id", "creative_id")
 
 
-def insert_campaigns(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    return _step(spark, data_dir, file_name).inserted(CAMPAIGN)
+def insert_campaigns(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                     warehouse: str | None = None) -> DataFrame:
+    return _step(spark, data_dir, file_name, warehouse).insert(CAMPAIGN)
 
 
-def insert_orders(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    return _step(spark, data_dir, file_name).inserted(ORDER)
+def insert_orders(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                  warehouse: str | None = None) -> DataFrame:
+    return _step(spark, data_dir, file_name, warehouse).insert(ORDER)
 
 
-def insert_creatives(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    return _step(spark, data_dir, file_name).inserted(CREATIVE)
+def insert_creatives(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                     warehouse: str | None = None) -> DataFrame:
+    return _step(spark, data_dir, file_name, warehouse).insert(CREATIVE)
 
 
-def upsert_campaign_daily(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    return _step(spark, data_dir, file_name).upserted(CAMPAIGN).select(*fact_columns(CAMPAIGN))
+def upsert_campaign_daily(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                          warehouse: str | None = None) -> DataFrame:
+    return _step(spark, data_dir, file_name, warehouse).merge(CAMPAIGN)
 
 
-def upsert_order_daily(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    return _step(spark, data_dir, file_name).upserted(ORDER).select(*fact_columns(ORDER))
+def upsert_order_daily(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                       warehouse: str | None = None) -> DataFrame:
+    return _step(spark, data_dir, file_name, warehouse).merge(ORDER)
 
 
-def replace_creative_daily(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    return _step(spark, data_dir, file_name).upserted(CREATIVE).select(*fact_columns(CREATIVE))
+def replace_creative_daily(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                           warehouse: str | None = None) -> DataFrame:
+    return _step(spark, data_dir, file_name, warehouse).merge(CREATIVE)
 
 
 def stale_creative_rows(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
@@ -138,15 +176,23 @@ def _latest_day(df: DataFrame) -> int | None:
     return df.agg(F.max("log_date").alias("d")).first()["d"]
 
 
-def clear_campaign_day(spark: SparkSession, data_dir: str, log_date: int | str | None = LATEST) -> DataFrame:
-    """Campaign facts without one day (default: the latest stored day; None clears nothing)."""
-    stored = Feed(spark, data_dir).stored()["campaign_daily"]
+def _clear(spark: SparkSession, data_dir: str, level: Level, log_date: int | str | None, warehouse: str | None) -> DataFrame:
+    name = level.fact_table
+    stored = Warehouse(spark, warehouse).table(name) if warehouse else Feed(spark, data_dir).stored()[name]
     day = _latest_day(stored) if log_date == LATEST else log_date
-    return facts.clear_day(stored, day).select(*fact_columns(CAMPAIGN))
+    target = _open(spark, warehouse, name, stored)
+    if day is not None:
+        target.write_fact_days(name, stored.limit(0), spark.range(1).select(F.lit(int(day)).cast("bigint").alias("log_date")))
+    return target.table(name)
 
 
-def clear_order_day(spark: SparkSession, data_dir: str, log_date: int | str | None = LATEST) -> DataFrame:
-    """Order facts without one day (default: the latest stored day; None clears nothing)."""
-    stored = Feed(spark, data_dir).stored()["order_daily"]
-    day = _latest_day(stored) if log_date == LATEST else log_date
-    return facts.clear_day(stored, day).select(*fact_columns(ORDER))
+def clear_campaign_day(spark: SparkSession, data_dir: str, log_date: int | str | None = LATEST,
+                       warehouse: str | None = None) -> DataFrame:
+    """Drop one day from the campaign facts (default: the latest stored day; None clears nothing)."""
+    return _clear(spark, data_dir, CAMPAIGN, log_date, warehouse)
+
+
+def clear_order_day(spark: SparkSession, data_dir: str, log_date: int | str | None = LATEST,
+                    warehouse: str | None = None) -> DataFrame:
+    """Drop one day from the order facts (default: the latest stored day; None clears nothing)."""
+    return _clear(spark, data_dir, ORDER, log_date, warehouse)

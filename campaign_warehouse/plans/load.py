@@ -622,7 +622,8 @@ class LoadRun:
         for name in FACT_TABLES:
             days = sorted(self.latest[name])
             if days:
-                self.wh.write_fact_days(name, self.fact_days(name, days))
+                written = self.spark.createDataFrame([(day,) for day in days], "log_date long")
+                self.wh.write_fact_days(name, self.fact_days(name, days), written)
 
 
 # ---------------------------------------------------------------------------------------

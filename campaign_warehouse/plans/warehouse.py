@@ -46,6 +46,8 @@ class Warehouse:
         df = self.spark.read.parquet(self.table_path(name))
         if exclude_batch is not None and name in DIM_TABLES:
             df = df.filter(F.col("load_batch") != F.lit(exclude_batch))
+        if name in FACT_TABLES:  # without the rows that only mark a day as written
+            df = df.filter(F.coalesce(*[c for c in COLUMNS[name] if c != "log_date"]).isNotNull())
         # Partition values are read back in the smallest type that fits.
         return df.select(*[F.col(c).cast("bigint") if c == "log_date" else F.col(c) for c in COLUMNS[name]])
 
@@ -60,12 +62,25 @@ class Warehouse:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_batch").parquet(self.table_path(name)))
 
-    def write_fact_days(self, name: str, rows: DataFrame) -> None:
-        """Replace exactly the log_date partitions present in ``rows``. A day with no rows
-        in ``rows`` is left as it is, so callers always pass full day contents. Rows are
+    def append_dimension_rows(self, name: str, rows: DataFrame) -> None:
+        """Add the rows whose surrogate key isn't stored yet; stored files stay as they are."""
+        rows = rows.select(*COLUMNS[name])
+        try:
+            rows = rows.join(self.table(name).select(COLUMNS[name][0]), COLUMNS[name][0], "left_anti")
+        except AnalysisException:  # a new warehouse
+            pass
+        (rows.withColumn("load_batch", F.lit(INITIAL_BATCH))
+         .write.mode("append").partitionBy("load_batch").parquet(self.table_path(name)))
+
+    def write_fact_days(self, name: str, rows: DataFrame, days: DataFrame | None = None) -> None:
+        """Replace exactly the log_date partitions present in ``rows`` or ``days``, so callers
+        always pass full day contents. Each of ``days`` gets a row that holds nothing but the
+        day; it replaces the day's partition even where no other row is left. Rows are
         range-partitioned by (log_date, key): a day's rows stay in few files, and a day
         holding a large share of the rows is split across tasks instead of one."""
         cols = COLUMNS[name]
+        if days is not None:
+            rows = rows.select(*cols).unionByName(days.select("log_date").distinct(), allowMissingColumns=True)
         (rows.select(*cols).repartitionByRange("log_date", cols[0])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("log_date").parquet(self.table_path(name)))
@@ -89,12 +104,7 @@ def write_tables(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -
     """
     wh = Warehouse(spark, path)
     for name in DIM_TABLES:
-        rows = tables[name].select(*COLUMNS[name])
-        try:
-            rows = rows.join(wh.table(name).select(COLUMNS[name][0]), COLUMNS[name][0], "left_anti")
-        except AnalysisException:  # a new warehouse
-            pass
-        rows.withColumn("load_batch", F.lit(INITIAL_BATCH)).write.mode("append").partitionBy("load_batch").parquet(wh.table_path(name))
+        wh.append_dimension_rows(name, tables[name])
     for name in FACT_TABLES:
         wh.write_fact_days(name, tables[name])
     parts = [wh.table(name).groupBy().count().select(F.lit(name).alias("table_name"),
