@@ -13,18 +13,11 @@ from pyspark.sql import functions as F
 
 from campaign_warehouse.operators import checks, dimensions, facts, prepare
 from campaign_warehouse.plans.feed import Feed
-from campaign_warehouse.plans.warehouse import Warehouse
+from campaign_warehouse.plans.warehouse import Warehouse, written
 from campaign_warehouse.schema import CAMPAIGN, COUNTERS, CREATIVE, DIM_TABLES, ORDER, Level
 from campaign_warehouse.session import scratch_path
 
 
-def _written(df: DataFrame, label: str) -> DataFrame:
-    """The rows as read back from a working table, so that later steps don't repeat them."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _open(spark: SparkSession, path: str | None, name: str, stored: DataFrame) -> Warehouse:
     """The warehouse at ``path``, or a new one that holds a copy of one stored table."""
     if path is not None:
@@ -62,7 +55,7 @@ class FileStep:
 
     def insert(self, level: Level) -> DataFrame:
         """Append the file's new entities to their dimension."""
-        new_rows = _written(dimensions.new_dimension_rows(self.kept, self.assigned(), self.ids(), level), "new-rows")
+        new_rows = written(dimensions.new_dimension_rows(self.kept, self.assigned(), self.ids(), level), "new-rows")
         target = _open(self.feed.spark, self.warehouse, level.dim_table, self.tables[level.dim_table])
         target.append_dimension_rows(level.dim_table, new_rows)
         return target.table(level.dim_table)
@@ -84,7 +77,7 @@ class FileStep:
 
     def merge(self, level: Level) -> DataFrame:
         """Merge the file's facts into their table, rewriting only the days they touch."""
-        stored, new = self.tables[level.fact_table], _written(self.contribution(level), "contribution")
+        stored, new = self.tables[level.fact_table], written(self.contribution(level), "contribution")
         days = new.select("log_date").distinct()
         cleared = self.first_date() if level.additive else None
         if cleared is not None:
@@ -92,7 +85,7 @@ class FileStep:
         touched = stored.join(days, "log_date", "left_semi")
         merged = (facts.upsert_additive(facts.clear_day(touched, cleared), new, level.key) if level.additive
                   else facts.replace_rows(touched, new, level.key))
-        merged = _written(merged, "merged")
+        merged = written(merged, "merged")
         target = _open(self.feed.spark, self.warehouse, level.fact_table, stored)
         target.write_fact_days(level.fact_table, merged, days)
         return target.table(level.fact_table)

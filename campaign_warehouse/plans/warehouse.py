@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_warehouse.schema import DIM_TABLES, FACT_TABLES, LEVELS, WAREHOUSE_TABLES, fact_columns
+from campaign_warehouse.session import scratch_path
 
 COLUMNS = {lv.dim_table: list(lv.dim_columns) for lv in LEVELS}
 COLUMNS.update({lv.fact_table: fact_columns(lv) for lv in LEVELS})
@@ -32,6 +33,13 @@ COLUMNS.update({lv.fact_table: fact_columns(lv) for lv in LEVELS})
 INITIAL_BATCH = "initial"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows as read back from a working table, so that later steps don't repeat them."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

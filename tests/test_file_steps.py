@@ -1,23 +1,25 @@
-"""Single-file steps that change a warehouse, against rows worked out by hand.
+"""Single-file steps and history jobs over a small feed, against rows worked out by hand.
 
 The report rows, names and counters are made up for these tests.
 """
 
 import os
+from datetime import date, datetime
 
 import pytest
 
-from campaign_warehouse.plans import file_jobs
+from campaign_warehouse.plans import file_jobs, history
 from campaign_warehouse.plans.warehouse import Warehouse
 from campaign_warehouse.schema import COUNTERS
 
 FILE = "DeliveryReport_2016-05-01.csv"
+RESENT, AGAIN = FILE.replace(".csv", "_v2.csv"), FILE.replace(".csv", "_v3.csv")
 DAY = 1462060800  # 2016-05-01
 FACTS = "log_date long, " + ", ".join(f"{c} long" for c in COUNTERS)
 
 
-def _row(line, campaign, creative, impressions, day="2016-05-01"):
-    return (FILE, line, day, "5", campaign, f"campaign {campaign}", f"{campaign}0", "order", creative, "creative", "u",
+def _row(line, campaign, creative, impressions, day="2016-05-01", file=FILE, name=None):
+    return (file, line, day, "5", campaign, name or f"campaign {campaign}", f"{campaign}0", "order", creative, "creative", "u",
             str(impressions), "1", "0", "0", "0", "0")
 
 
@@ -26,8 +28,10 @@ def feed(spark, tmp_path):
     def put(name, rows, schema):
         spark.createDataFrame(rows, schema).write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
 
-    put("report_files", [(FILE, None, "Date")], "file_name string, modified_at timestamp, header string")
-    put("delivery_rows", [_row(2, "7", "70", 10), _row(3, "007", "71", 5), _row(4, "8", "80", 3, "2016-05-02")],
+    put("report_files", [(FILE, datetime(2016, 5, 2), "Date"), (RESENT, datetime(2016, 5, 3), "Date"), (AGAIN, datetime(2016, 5, 4), "Date")], "file_name string, modified_at timestamp, header string")
+    put("delivery_rows", [_row(2, "7", "70", 10), _row(3, "007", "71", 5), _row(4, "8", "80", 3, "2016-05-02"),
+                          _row(2, "7", "70", 10, file=RESENT), _row(2, "7", "70", 12, file=AGAIN),
+                          _row(3, "8", "80", 3, "2016-05-03", AGAIN, "new name")],
         "source_file string, line_no long, " + ", ".join(f"{c} string" for c in (
             "day_text", "advertiser_ref", "campaign_ref", "campaign_name", "order_ref", "order_name", "creative_ref",
             "creative_name", "preview_url", "impressions", "clicks", "viewed_25", "viewed_50", "viewed_75", "viewed_100")))
@@ -73,3 +77,27 @@ def test_steps_write_only_what_a_file_changes(spark, feed, tmp_path):
         (1, DAY - 86400, 100), (1, DAY + 86400, 300), (2, DAY + 86400, 3)]
     assert file_jobs.clear_campaign_day(spark, feed, None, path).count() == 3
     assert before == {name: _files(warehouse, name, f"log_date={DAY - 86400}") for name in before}
+
+
+def test_revisions_leave_out_equal_figures(spark, feed):
+    got = history.delivery_revisions(spark, feed).where(f"external_creative_id = 70 and log_date = {DAY}").orderBy("revision")
+    assert [(r.revision, r.source_file, r.known_from.day, r.known_to and r.known_to.day, r.impression_count) for r in got.collect()] == [
+        (1, FILE, 2, 4, 10), (2, AGAIN, 4, None, 12)]
+
+
+def test_a_new_name_opens_a_period(spark, feed):
+    got = history.entity_name_history(spark, feed).where("level = 'campaign'").orderBy("external_id", "first_day")
+    assert [tuple(r)[1:] for r in got.collect()] == [
+        (7, date(2016, 5, 1), date(2016, 5, 1), "campaign 7", True, "first name"),
+        (8, date(2016, 5, 2), date(2016, 5, 2), "campaign 8", False, None),
+        (8, date(2016, 5, 3), date(2016, 5, 3), "new name", True, None)]
+
+
+def test_rebuilt_facts_follow_the_creatives(spark, feed, tmp_path):
+    path = os.path.join(tmp_path, "warehouse")
+    tables = file_jobs.Feed(spark, feed).stored()
+    tables["creative_daily"] = tables["creative_daily"].where(f"log_date <> {DAY}")
+    warehouse = Warehouse.create(spark, path, tables)
+    history.rebuild_rollups(spark, feed, path)
+    for name in ("campaign_daily", "order_daily"):
+        assert _impressions(warehouse.table(name)) == [(1, DAY - 86400, 100), (1, DAY + 86400, 300)]
