@@ -13,6 +13,8 @@ import pyarrow as pa
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
 _BASE = 0x9E3779B97F4A7C15            # any odd number works; its powers weigh the positions
 _BACK = pow(_BASE, -1, 2**64)
 _BLOCK = 1 << 20
@@ -59,14 +61,22 @@ def slices(offsets: np.ndarray, limit: int = 4 * _BLOCK) -> Iterator[tuple[int,
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and for each row how many words stand before it."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, marks: bytes = b"") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and for each row how many words stand before it.
+
+    Where one of the ``marks`` follows a letter from A to Z or a to z, a new word begins.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = ~_SPACE[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
+    if marks:
+        mark = np.zeros(256, bool)
+        mark[list(marks)] = True
+        cuts = np.flatnonzero(mark[data[1:]] & _LETTER[data[:-1]]) + 1
+        first[cuts] = last[cuts - 1] = True
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     first[edges] = inside[edges]

@@ -11,7 +11,8 @@ Memory is bounded by the open windows and one document. Documents are never shuf
 the left-over pieces, a fixed number of windows per partition, are numbered together.
 
 Tokenizing: texts are cut at white space, where the tokenizers this serves never join two
-words, and each worker process asks the tokenizer once for each different word.
+words, and before punctuation if the tokenizer splits there. Each worker process asks the
+tokenizer once for each different word; upper case doesn't count if the tokenizer drops it.
 
 Defined results: a null or empty text is one piece with the end token; repeated rows are
 packed one by one; a null ``doc_id`` stays null; an empty table gives an empty result;
@@ -21,6 +22,7 @@ other columns are ignored.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from itertools import chain
 
@@ -37,6 +39,7 @@ from campaign_warehouse.llm.store import keep, ship_code
 LENGTH = 4096
 OPEN_WINDOWS = 64
 END = 2
+MARKS = b".,;:!?&"
 PIECES = ("doc_id long, start long, length long, doc_tokens long, part int, window long, offset long, "
           "left boolean, tokens binary")
 
@@ -49,8 +52,16 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end = Tokenizer.from_str(definition), end
+        normalizer, letters = self.tokenizer.normalizer, string.ascii_letters
+        self.drops_case = normalizer is not None and normalizer.normalize_str(letters) == letters.lower()
+        # Special tokens are found by their exact letters.
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = bytes(m for m in MARKS if self._ids("word" + chr(m)) == self._ids("word") + self._ids(chr(m)))
         self._clear()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _clear(self) -> None:
         self.table, self.used = WordTable(), 1
         self.ids = np.full(1 << 16, self.end, np.uint32)
@@ -73,13 +84,15 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all rows on end, each row closed by the end token, and the rows' ends."""
-        starts, ends, before = word_spans(data, offsets)
+        starts, ends, before = word_spans(data, offsets, self.marks)
+        folded = data.tobytes().lower() if self.drops_case else b""
+        lower = self.drops_case and not any(s in folded for s in self.special)
         ids, sizes = [], [np.zeros(1, np.int64)]
         # Many words at a time; a row may go over several rounds.
         step = self.table.room // 2
         for at in range(0, max(len(starts), 1), step):
             a, b = starts[at:at + step], ends[at:at + step]
-            hashes = hash_words(data, a, b)
+            hashes = hash_words(data, a, b, lower)
             number = self.table.find(hashes)
             if len(missing := np.flatnonzero(number < 0)):
                 new, where = np.unique(hashes[missing], return_index=True)
@@ -216,20 +229,20 @@ def _merge_left(left: DataFrame, length: int) -> DataFrame:
     at = tail
     for bit in reversed(range(length.bit_length())):
         if total % length >> bit & 1:
-            cuts.append((at, at + (1 << bit)))
+            cuts.append((tail // length + len(cuts), at, at + (1 << bit)))
             at += 1 << bit
-    cut = "array<struct<a:bigint,b:bigint>>"
+    cut = "array<struct<n:bigint,a:bigint,b:bigint>>"
     full = F.when(F.col("_from") < tail, F.transform(
         F.sequence(F.floor(F.col("_from") / length), F.floor((F.least(F.col("_to"), F.lit(tail)) - 1) / length)),
-        lambda i: F.struct((i * length).alias("a"), (i * length + length).alias("b")))).otherwise(F.array().cast(cut))
-    rest = F.filter(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in cuts]).cast(cut),
+        lambda i: F.struct(i.alias("n"), (i * length).alias("a"), (i * length + length).alias("b")))).otherwise(F.array().cast(cut))
+    rest = F.filter(F.array(*[F.struct(F.lit(n).alias("n"), F.lit(a).alias("a"), F.lit(b).alias("b")) for n, a, b in cuts]).cast(cut),
                     lambda c: (c["a"] < F.col("_to")) & (c["b"] > F.col("_from")))
     pieces = laid.withColumn("_cut", F.explode(F.concat(full.cast(cut), rest)))
     a = F.greatest(F.col("_from"), F.col("_cut.a"))
     skipped, size = a - F.col("_from"), F.least(F.col("_to"), F.col("_cut.b")) - a
     return pieces.select(
         "doc_id", (F.col("start") + skipped).alias("start"), size.alias("length"), "doc_tokens",
-        F.col("_cut.a").alias("sequence_id"), (a - F.col("_cut.a")).alias("offset"),
+        F.col("_cut.n").alias("sequence_id"), (a - F.col("_cut.a")).alias("offset"),
         F.substring("tokens", (4 * skipped + 1).cast("int"), (4 * size).cast("int")).alias("tokens"))
 
 

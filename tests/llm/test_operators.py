@@ -24,7 +24,7 @@ def _texts():
     near[60] = "other"
     passage = " ".join(rng.choice(words) for _ in range(40))
     texts = [base, base, " ".join(near), None, "", " \n\t", "One two", "one TWO", passage, "Start. " + passage + " End",
-             "x" * 450, "y " * 300, base * 30, f'password = "abc123XYZ" {KEY} https://keys.example.com and token: ab']
+             "It's Wo.rd, A.b x..y <|ENDOFTEXT|>", "q<|endoftext|>. ROW, row.", "x" * 450, "y " * 300, base * 30, f'password = "abc123XYZ" {KEY} https://keys.example.com and token: ab']
     return texts + [" ".join(rng.choice(words) for _ in range(rng.randint(5, 300))) for _ in range(40)]
 
 
