@@ -42,6 +42,7 @@ from campaign_warehouse.schema import (
     ORDER,
     REPORT_COLUMNS,
 )
+from campaign_warehouse.sources.storage import remove_folder
 
 # One wide row type carries every kind of change a file makes, so a file's whole
 # changeset is written by one job into one folder (partitioned by kind).
@@ -601,6 +602,7 @@ class LoadRun:
         if publish and not self._published():
             self.publish()
             self.spark.createDataFrame([(self.run_id,)], "run_id string").write.mode("overwrite").parquet(f"{self.run_dir}/published")
+            remove_folder(self.spark, rows_path)     # written by _prepare above
         schema = "source_file string, status string, kept_rows bigint, campaigns bigint, orders bigint, creatives bigint"
         return self.spark.createDataFrame(report, schema).select(*REPORT_COLUMNS)
 

@@ -4,6 +4,7 @@ file-by-file path, and the verdicts the load rules give.
 All advertisers, campaigns, names and numbers below are made up for the test.
 """
 
+import csv
 import datetime as dt
 import os
 
@@ -237,3 +238,24 @@ def test_writing_the_same_tables_again_changes_nothing(spark, feed_dir, tmp_path
     write_tables(spark, wh.path, rows)
     assert _contents(wh) == before
     assert dict(wh.table("campaign_daily").dtypes)["log_date"] == "bigint"
+
+
+def test_a_load_from_csv_files_equals_one_from_tables(spark, feed_dir, tmp_path):
+    from campaign_warehouse.plans.import_csv import import_csv_folder
+    from campaign_warehouse.session import checkpoint_root
+
+    whole, wh_tables = _load(spark, feed_dir, tmp_path, True)
+    reports = tmp_path / "reports"
+    reports.mkdir()
+    for at, (name, rows) in enumerate(FILES.items()):
+        turned = [r[at:] + r[:at] for r in [REQUIRED_HEADERS, *rows]]      # columns in another order each time
+        with open(reports / name, "w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows(turned)
+    advertisers = tmp_path / "advertisers.csv"
+    advertisers.write_text("Advertiser ID,Advertiser Name,Tier\n1,Acme,Gold\n2,Beta,Gold\n")
+    wh = Warehouse.create(spark, str(tmp_path / "wh-csv"), Feed(spark, feed_dir).stored())
+    got = import_csv_folder(spark, str(reports), str(advertisers), wh.path).collect()
+    assert {r["source_file"]: tuple(r) for r in got} == whole
+    assert _contents(wh) == _contents(wh_tables)
+    root = checkpoint_root(spark).removeprefix("file:")
+    assert not [f for f in os.listdir(root) if f.startswith("csv-import")]
