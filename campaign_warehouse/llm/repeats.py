@@ -41,7 +41,7 @@ LENGTH, ANCHOR = 100, 50
 SPAN = LENGTH - ANCHOR + 1
 STEP = 1 << 20
 BLOCK_BYTES, BUCKET_BYTES = 16 << 20, 1 << 20
-STOP = 255      # no byte of UTF-8
+STOP, START = 255, 254      # no bytes of UTF-8
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -216,7 +216,8 @@ class RunLengthIndex:
     def __init__(self, text: np.ndarray):
         self.size = len(text)
         order = suffix_order(text)
-        bwt = text[order - 1]
+        # Nothing precedes position 0, so it is a run of its own and its match is looked up.
+        bwt = np.where(order == 0, np.uint8(START), text[order - 1])
         head = np.append(True, bwt[1:] != bwt[:-1])
         self.heads = np.flatnonzero(head)                          # where runs begin
         self.symbols = bwt[self.heads]

@@ -66,11 +66,11 @@ def test_secrets_link_weak_parts_and_are_masked(spark, docs):
     assert len(masked) == len(text) and KEY not in masked and masked.endswith(" and token: ab")
 
 
-def test_repeated_passages(spark, docs):
+def _check_repeats(docs, texts):
     from campaign_warehouse.llm import repeats
 
     got, seen = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}, set()
-    for i, text in enumerate(_texts()):
+    for i, text in enumerate(texts):
         raw = (text or "").encode()
         gone = bytearray(len(raw))
         for p in range(len(raw) - 99):
@@ -80,6 +80,33 @@ def test_repeated_passages(spark, docs):
         assert bytes(got[i]["kept"]) == bytes(b for b, g in zip(raw, gone) if not g), i
 
 
+def test_repeated_passages(spark, docs):
+    _check_repeats(docs, _texts())
+
+
+def test_repeated_passages_in_different_blocks(spark, monkeypatch):
+    from campaign_warehouse.llm import repeats
+
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 40)
+    rng = random.Random(8)
+
+    def prose(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    shared = [prose(rng.randint(100, 400)) for _ in range(15)]
+    texts = [prose(rng.randint(50, 300)) + shared[i % 15] + prose(rng.randint(0, 300)) for i in range(30)]
+    _check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
+def test_equal_segments_alone_in_a_bucket():
+    from campaign_warehouse.llm.repeats import STOP, mark_repeats
+
+    segment = np.frombuffer(random.Random(3).randbytes(125), np.uint8) % 128
+    joined = np.concatenate([segment, [STOP], segment, [STOP]]).astype(np.uint8)
+    assert mark_repeats(joined).tolist() == list(range(126, 152))
+
+
 def test_jaccard_components(spark, docs):
     from campaign_warehouse.llm import jaccard_join
 
