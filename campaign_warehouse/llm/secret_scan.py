@@ -3,10 +3,10 @@
 Three kinds are reported wherever they stand: assignments to names such as ``password`` or
 ``api_key`` (``assign``), access key identifiers (``access``) and long hexadecimal strings
 (``hex``). Secret keys and service endpoints look like ordinary text, so they are weak
-candidates: they count only when they lie within ``SCOPE`` characters of an access key
-identifier, which they complete (``secret``, ``endpoint``). The join of identifiers and
-candidates needs no pairs: the text between two identifiers is cut once, and only its first
-and last ``SCOPE`` characters are searched.
+candidates: they count only when they stand in the same block as an access key identifier,
+which they complete (``secret``, ``endpoint``), or within ``SCOPE`` characters of one. A block
+is a paragraph, or a configuration block with its empty lines. The join of identifiers and
+candidates needs no pairs: one pass in each direction carries the last identifier along.
 
 Everything is built from DataFrame functions and runs row by row without a shuffle, so a
 source with a third of all documents costs no more than its rows.
@@ -32,13 +32,16 @@ BASE_KINDS = {
 # Weak candidates: a 40-character key with lower case, upper case and digits; a host name.
 WEAK_KINDS = {
     "secret": r"(?<![A-Za-z0-9/+=])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])(?=[A-Za-z/+]*[0-9])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])",
-    "endpoint": r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|[a-z0-9][a-z0-9.-]*\.amazonaws\.com",
+    "endpoint": r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|(?<![a-z0-9])(?<![a-z0-9][.-])[a-z0-9][a-z0-9.-]*\.amazonaws\.com",
 }
 ORDER = [*BASE_KINDS, *WEAK_KINDS]
+# An empty line ends a block, unless an assignment follows it, perhaps below some comments.
+BREAK = r"""(?<=\S)[\x20\t\r]*+\n[\x20\t\r]*+\n(?!\s*+(?:(?:#|;|//)[^\n]*+\n\s*+){0,20}+(?:export\s)?["']?[\w.-]+["']?\x20*[:=](?!//))"""
+PLACES = [*ORDER, "break"]
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 1, offset: Column | None = None) -> Column:
+def _spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 1) -> Column:
     """Non-overlapping matches as (start, kind, end); those with a short group are dropped.
 
     The text between matches gives the positions: each match starts where the lengths of
@@ -48,12 +51,12 @@ def _spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 1
         F.transform(F.split(text, pattern, -1), lambda x: F.length(x)).alias("gap"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda x: F.length(x)).alias("size"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda x: F.length(x)).alias("value"))
-    empty = F.struct((F.lit(0) if offset is None else offset).cast("int").alias("at"), F.array().cast(SPAN).alias("spans"))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
     def step(acc: Column, x: Column) -> Column:
         start = acc["at"] + x["gap"]
         end = start + F.coalesce(x["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(ORDER.index(kind)).alias("kind"), end.alias("end"))
+        span = F.struct(start.alias("start"), F.lit(PLACES.index(kind)).alias("kind"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(x["value"] >= least, F.concat(acc["spans"], F.array(span)))
                         .otherwise(acc["spans"]).cast(SPAN).alias("spans"))
 
@@ -67,21 +70,25 @@ def _hex_spans(text: Column) -> Column:
 
 
 def _linked(text: Column, access: Column) -> Column:
-    """Weak candidates near an access key identifier.
+    """Weak candidates in the block of an access key identifier, or near one."""
+    weak = [_spans(text, pattern, kind) for kind, pattern in WEAK_KINDS.items()]
+    places = F.array_sort(F.concat(access, _spans(text, BREAK, "break"), *weak))
+    return F.array_union(_reached(places), _reached(F.reverse(places), back=True))
 
-    ``access`` holds the identifiers in order. For each of them the scope before it reaches
-    back to the identifier before at most, and the scope behind it up to the next one.
-    """
-    def near(a: Column, i: Column) -> Column:
-        before = F.get(access, i - 1)["end"]
-        low = F.greatest(a["start"] - SCOPE, F.coalesce(before, F.lit(0)))
-        following = F.coalesce(F.get(access, i + 1)["start"], F.lit(2**31 - 1))
-        left = F.substring(text, low + 1, a["start"] - low)
-        right = F.substring(text, a["end"] + 1, F.least(F.lit(SCOPE), following - a["end"]))
-        return F.concat(*[_spans(part, pattern, kind, offset=at) for part, at in ((left, low), (right, a["end"]))
-                          for kind, pattern in WEAK_KINDS.items()])
-
-    return F.array_distinct(F.flatten(F.transform(access, near)))
+
+def _reached(places: Column, back: bool = False) -> Column:
+    """The weak candidates that an identifier before them reaches; behind them, with ``back``."""
+    def step(acc: Column, x: Column) -> Column:
+        access, ends = x["kind"] == PLACES.index("access"), x["kind"] == PLACES.index("break")
+        gap = acc["at"] - x["end"] if back else x["start"] - acc["at"]
+        linked = ~access & ~ends & (acc["inside"] | (gap <= SCOPE))
+        return F.struct(F.when(access, x["start" if back else "end"]).otherwise(acc["at"]).alias("at"),
+                        (access | (acc["inside"] & ~ends)).alias("inside"),
+                        F.when(linked, F.concat(acc["spans"], F.array(x))).otherwise(acc["spans"]).cast(SPAN).alias("spans"))
+
+    far = F.lit(2**62 if back else -2**62)
+    start = F.struct(far.alias("at"), F.lit(False).alias("inside"), F.array().cast(SPAN).alias("spans"))
+    return F.aggregate(places, start, step, lambda acc: acc["spans"])
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -58,14 +58,28 @@ def test_binomial_tail(spark):
 def test_secrets_link_weak_parts_and_are_masked(spark, docs):
     from campaign_warehouse.llm import secret_scan
 
-    text = _texts()[13]
-    row = secret_scan.find_secrets(docs.where("doc_id = 13")).select(secret_scan.describe(F.col("spans")).alias("s")).first()
+    text = _texts()[15]
+    row = secret_scan.find_secrets(docs.where("doc_id = 15")).select(secret_scan.describe(F.col("spans")).alias("s")).first()
     at, host = text.index(KEY), text.index("https")
     assert row["s"] == f"assign:0:{text.index('XYZ') + 3},access:{at}:{at + 20},endpoint:{host}:{host + 24}"
-    masked = secret_scan.mask(docs).where("doc_id = 13").first()["text"]
+    masked = secret_scan.mask(docs).where("doc_id = 15").first()["text"]
     assert len(masked) == len(text) and KEY not in masked and masked.endswith(" and token: ab")
 
 
+def test_secrets_link_within_a_configuration_block(spark):
+    from campaign_warehouse.llm import secret_scan
+
+    secret, host = "aB3/" * 10, "https://" + "store." * 50 + "example.com"     # made up for the test
+    filler = "\n".join(f"option_{i} = {i}" for i in range(40))
+    text = f"See https://before.example.com\n\nText {filler}\n\n[keys]\nid = {KEY}\n{filler}\n\n# key\nkey = {secret}\nurl = {host}\n{filler}\n\nSee https://behind.example.com"
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = secret_scan.find_secrets(table).first()["spans"]
+    assert [text[s["start"]:s["end"]] for s in spans] == [KEY, secret, host]
+    # A part right beside the identifier counts even in the next paragraph.
+    near = spark.createDataFrame([(1, f"{host}\n\nUse {KEY}\n\nwith {secret}")], "doc_id long, text string")
+    assert secret_scan.mask(near).first()["text"] == f"{'*' * len(host)}\n\nUse {'*' * 20}\n\nwith {'*' * 40}"
+
+
 def _check_repeats(docs, texts):
     from campaign_warehouse.llm import repeats
 
