@@ -31,14 +31,16 @@ from pyspark.sql import functions as F
 from campaign_warehouse.llm.native import count_chars, words
 
 WINDOW = 8            # words per repeated window
+STRETCH = 50          # words per stretch in which different words are counted
 MIN_WORDS = 20        # shorter documents fail
 MAX_REPEAT_PCT = 30   # documents with a larger share of repeated words fail
 STEPS = 200           # cutoffs tried per unit of a measure
 
-# Measures that the cutoffs apply to; all are shares that rise as the text gets worse.
+# Measures that the cutoffs apply to; all are shares that rise as the text gets worse. None
+# may rise with length: words come back in any long text, so they are compared by stretches.
 RULES = {
     "repeat_share": "n_repeat_words / n_words",
-    "same_word_share": "1 - n_distinct_words / n_words",
+    "same_word_share": "1 - n_stretch_words / n_words",
     "symbol_share": "least(n_symbols / n_words, 2)",
     "shout_share": "least(n_exclamations / n_words, 2)",
     "capital_share": "n_capitals / word_chars",
@@ -48,7 +50,7 @@ RULES = {
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the word, line, symbol and repetition counts and ``base_failed``."""
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-             "n_distinct_words", "n_exclamations", "n_capitals"]
+             "n_stretch_words", "n_exclamations", "n_capitals"]
     kept = [c for c in docs.columns if c not in added]
     split = docs.select(*[F.col(f"`{c}`") for c in kept],
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"),
@@ -62,7 +64,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         count_chars(F.col("_text"), "!").alias("n_exclamations"),
         count_chars(F.col("_text"), r"\p{Lu}").alias("n_capitals"),
         lines.alias("_lines"),
-        F.size(F.array_distinct("_words")).cast("bigint").alias("n_distinct_words"),
+        F.aggregate(F.sequence(F.lit(1), F.greatest(F.size("_words"), F.lit(1)), F.lit(STRETCH)), F.lit(0),
+                    lambda total, i: total + F.size(F.array_distinct(F.slice("_words", i, STRETCH)))).cast("bigint").alias("n_stretch_words"),
         F.when(F.size("_words") >= WINDOW,
                F.transform(F.sequence(F.lit(1), F.greatest(F.size("_words") - WINDOW + 1, F.lit(1))),
                            lambda i: F.xxhash64(F.slice("_words", i, WINDOW)))).alias("_hashes"),

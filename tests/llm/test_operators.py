@@ -46,6 +46,21 @@ def test_quality_counts(spark, docs):
         assert (got[i]["n_words"], got[i]["word_chars"], got[i]["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeated))
 
 
+def test_long_prose_passes_the_quality_rules(spark):
+    from campaign_warehouse.llm import quality_rules
+
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(1500)]
+    weights = [1 / (i + 10) for i in range(1500)]
+    texts = [" ".join(rng.choices(vocabulary, weights, k=rng.randint(60, 200))) for _ in range(1500)]
+    texts += [" ".join(rng.choices(vocabulary[:25], k=rng.randint(60, 200))) for _ in range(200)]
+    texts.append(" ".join(rng.choices(vocabulary, weights, k=9000)))
+    measured = quality_rules.measure(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")).cache()
+    labels = spark.createDataFrame([(i, int(i < 1500)) for i in range(1700)], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(measured, quality_rules.fit_cutoffs(measured, labels)).collect()}
+    assert kept[1700] and sum(kept[i] for i in range(1500, 1700)) <= 10      # 95 % are to be found
+
+
 def test_binomial_tail(spark):
     from campaign_warehouse.llm.quality_rules import binomial_tail
 
