@@ -27,9 +27,12 @@ from pyspark.sql import functions as F
 from campaign_warehouse.llm.store import ship_code
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.S)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*(?:"[^"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
+MAY_HIDE = re.compile("hidden|style", re.I)
+UNSEEN_STYLES = {("display", "none"), ("visibility", "hidden")}
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 UNSEEN = {"head", "script", "style", "title", "noscript", "template", "iframe", "svg", "object", "datalist"}
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
           "figure", "footer", "form", "header", "html", "legend", "main", "nav", "section", "summary", "tr", "table", "ul", "ol", "li"}
@@ -51,6 +54,25 @@ class Element:
         self.tag, self.hidden, self.children = tag, hidden, []
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element: by ``hidden`` or by inline style.
+
+    Of attributes with one name the first counts, of style declarations the last.
+    """
+    if not MAY_HIDE.search(attributes):
+        return False
+    values = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    styles = {}
+    for declaration in re.sub(r"/\*.*?\*/", "", unescape(values.get("style", "")), flags=re.S).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, important, _ = value.partition("!")
+        if important or not styles.get(name.strip(), ("", ""))[1]:
+            styles[name.strip()] = value.strip(), important
+    return "hidden" in values or any(styles.get(name, ("",))[0] == value for name, value in UNSEEN_STYLES)
+
+
 def build_tree(html: str) -> Element:
     root = Element("html")
     open_, at = [root], 0
@@ -69,6 +91,9 @@ def build_tree(html: str) -> Element:
     while match := TOKEN.match(html, at):
         at = match.end()
         slash, name, attributes, text = match.groups()
+        # The first thing that can't stand in a head ends it.
+        if open_[-1].tag == "head" and (text.strip() if text else name and not slash and name.lower() not in IN_HEAD):
+            open_.pop()
         if text is not None:
             open_[-1].children.append(unescape(text))
         elif name is None:
@@ -85,7 +110,7 @@ def build_tree(html: str) -> Element:
                 close(*IMPLIED[name])
             elif name in CLOSES_P:
                 close({"p"}, {"table", "td", "th", "li", "div", "button"})
-            element = Element(name, bool(attributes) and HIDDEN.search(attributes) is not None)
+            element = Element(name, is_hidden(attributes))
             open_[-1].children.append(element)
             if name in RAW:
                 end = re.compile(f"</{name}[^>]*>", re.I).search(html, at)

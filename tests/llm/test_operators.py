@@ -211,6 +211,22 @@ def test_page_text():
     assert page_to_text(None) == ""
 
 
+def test_page_text_hides_only_what_is_hidden():
+    from campaign_warehouse.llm.page_text import page_to_text
+
+    for seen in ('title="a hidden place"', 'class="menu hidden lg:flex"', 'aria-hidden="true"', "data-style='display:none'", 'style="display:none;display:block"'):
+        assert page_to_text(f"<p {seen}>text</p>") == "text", seen
+    for unseen in ("hidden", 'class="a"hidden', "HIDDEN=''", 'style="color:red; Display : none"', "style=visibility:hidden", "style='display:none!important;display:block'"):
+        assert page_to_text(f"<p {unseen}>text</p>") == "", unseen
+
+
+def test_page_text_without_end_of_head():
+    from campaign_warehouse.llm.page_text import page_to_text
+
+    assert page_to_text("<html><head><meta charset=utf-8><title>No</title>\n<h1>Top</h1><p>One") == "Top\n\nOne"
+    assert page_to_text("<head><style>p {}</style>Plain <b>text</b>") == "Plain text"
+
+
 def test_empty_tables(spark, docs):
     from campaign_warehouse.llm import jaccard_join, language_model, mixing, packing, quality_model, repeats
 
