@@ -153,7 +153,14 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], columns:
 
 
 def apply_rates(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """Each document as often as its rate says, rounded: 0 drops it, 2 gives it twice."""
-    counted = mixed.withColumn("_times", F.floor(F.col("rate") + 0.5).cast("int")).where("_times >= 1")
+    """Each document as often as its rate says: 0 drops it, 2 gives it twice.
+
+    Of documents with a rate between two whole numbers, a part in proportion is rounded up,
+    chosen by ID, so that domains keep their shares. Documents that are more likely good than
+    not stay in any case.
+    """
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    least = (F.get("posteriors", F.lit(list(DOMAINS).index("good"))) > 0.5).cast("int")
+    counted = mixed.withColumn("_times", F.greatest(F.floor(F.col("rate") + chance).cast("int"), least)).where("_times >= 1")
     return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))) \
         .select(*[F.col(f"`{c}`") for c in columns])

@@ -17,6 +17,8 @@ from campaign_warehouse.sources.tables import read_table
 
 # The vocabulary that documents are packed with.
 TOKENIZER = "word_bpe_49k.json"
+# What part of all tokens each domain makes up after mixing.
+SHARES = {"good": 0.94, "poor": 0.05, "toxic": 0.01}
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that good text makes up 94 % of all tokens, poor
     text 5 % and toxic text 1 %."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents").select("doc_id", "text"),
-                       read_table(spark, data_dir, "labels"), {"good": 0.94, "poor": 0.05, "toxic": 0.01}, ["doc_id"])
+                       read_table(spark, data_dir, "labels"), SHARES, ["doc_id"])
     shares = [F.get("posteriors", F.lit(i)).alias(f"p_{domain}") for i, domain in enumerate(mixing.DOMAINS)]
     return mixed.select("doc_id", "n_tokens", *shares, "rate")
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_warehouse.llm import jaccard_join, mixing, packing, quality_rules, secret_scan
-from campaign_warehouse.llm.queries import TOKENIZER
+from campaign_warehouse.llm.queries import SHARES, TOKENIZER
 from campaign_warehouse.llm.store import keep
 from campaign_warehouse.sources.tables import read_table
 
@@ -36,8 +36,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the text to good documents only; those that are mostly toxic or poor go."""
-    mixed = mixing.mix(docs, read_table(spark, data_dir, "labels"), {"good": 1.0}, docs.columns)
+    """Bring domains to their shares; only documents that are mostly toxic or poor may go."""
+    mixed = mixing.mix(docs, read_table(spark, data_dir, "labels"), SHARES, docs.columns)
     return mixing.apply_rates(mixed, docs.columns)
 
 

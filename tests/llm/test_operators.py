@@ -227,6 +227,16 @@ def test_page_text_without_end_of_head():
     assert page_to_text("<head><style>p {}</style>Plain <b>text</b>") == "Plain text"
 
 
+def test_mixing_keeps_good_documents(spark):
+    from campaign_warehouse.llm import mixing
+
+    rows = [(i, [0.8, 0.1, 0.1], 0.3) for i in range(50)] + [(i, [0.1, 0.8, 0.1], 0.3) for i in range(50, 1050)] + [(2000, [0.0, 0.0, 1.0], 0.0), (2001, [0.9, 0.1, 0.0], 2.0)]
+    mixed = spark.createDataFrame(rows, "doc_id long, posteriors array<double>, rate double")
+    left = [r["doc_id"] for r in mixing.apply_rates(mixed, ["doc_id"]).collect()]
+    assert set(range(50)) <= set(left) and 2000 not in left and left.count(2001) == 2
+    assert 240 <= sum(50 <= i < 1050 for i in left) <= 360
+
+
 def test_empty_tables(spark, docs):
     from campaign_warehouse.llm import jaccard_join, language_model, mixing, packing, quality_model, repeats
 
