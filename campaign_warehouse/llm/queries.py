@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_warehouse.llm import jaccard_join, language_model, mixing, neighbours, packing, page_text, quality_model, quality_rules, repeats, secret_scan
+from campaign_warehouse.llm import jaccard_join, language_model, mixing, neighbours, packing, page_text, quality_model, quality_rules, repeats, resampling, secret_scan, token_counts
 from campaign_warehouse.llm.store import keep
 from campaign_warehouse.sources.tables import read_table
 
 # The vocabulary that documents are packed with.
 TOKENIZER = "word_bpe_49k.json"
+# The vocabulary that tokens are counted with, and the most that a model takes at once.
+COUNTED_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 # What part of all tokens each domain makes up after mixing.
 SHARES = {"good": 0.94, "poor": 0.05, "toxic": 0.01}
 
@@ -92,3 +94,16 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stood earlier in the corpus, and a digest of the rest."""
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), digest=True)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of every document in bytes and tokens, and whether it is too long for a model."""
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"),
+                                        os.path.join(os.environ["TOKENIZER_DIR"], COUNTED_TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark, in order."""
+    drawn = resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
