@@ -61,6 +61,11 @@ class Feed:
     def stored(self) -> dict[str, DataFrame]:
         return stored_warehouse(self.spark, self.data_dir)
 
+    def rows_of(self, files: list[str]) -> DataFrame:
+        """Report rows of some files. The names stand in the filter itself, so the scan passes
+        over whatever doesn't hold them: row groups, or folders where rows are stored by file."""
+        return self.delivery_rows.where(F.col("source_file").isin(files))
+
     # -- single-file helpers ---------------------------------------------------------
 
     def file_kept(self, file_name: str) -> DataFrame:

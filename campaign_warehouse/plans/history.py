@@ -71,7 +71,9 @@ def rebuild_rollups(spark: SparkSession, data_dir: str, warehouse: str | None =
     days = {lv: written(tables[lv.fact_table].select("log_date").union(new.select("log_date")).distinct(), "days")
             for lv, new in sums.items()}
     target = Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
+    change = target.begin()
     for lv, new in sums.items():
-        target.write_fact_days(lv.fact_table, new, days[lv])
+        change.replace_days(lv.fact_table, new, days[lv])
+    change.publish()
     return reduce(DataFrame.unionByName, [target.table(lv.fact_table).select(
         F.lit(lv.name).alias("level"), F.col(lv.key).alias("entity_id"), "log_date", *COUNTERS) for lv in sums])

@@ -1,155 +1,40 @@
-"""Loading report files into the warehouse, one file at a time, all-or-nothing.
-
-A load run takes an ordered list of report files. Checks that need only the file itself
-(header, values, entity counts) run for all files at once in one pass over the feed.
-The remaining check depends on everything loaded before: after clearing the file's
-first day from campaign and order facts and applying its rows, the all-time totals of
-every campaign must agree across the three fact levels. Files are therefore applied in
-order, each against the state left by the files committed before it.
-
-Per file, the work is proportional to the file and to the days it touches, not to the
-warehouse: only the touched log_date partitions are read and rewritten, and the
-reconciliation keeps per-campaign totals for each level, updated by the difference
-between the old and new contents of the touched partitions. Each file's candidate
-changes are written to the run folder before its verdict is logged; the six tables are
-published from those changes when the run ends. A stopped run started again with the
-same ``run_id`` skips the files already logged and publishes the same result.
+"""Loading report files into the warehouse, each all-or-nothing.
+
+A load run takes an ordered list of report files. A file's header, values and entity counts are
+checked for all files in one pass over their rows. The last check depends on what was loaded
+before: after clearing the file's first day from campaign and order facts and applying its rows,
+the all-time totals of every campaign must agree across the three fact levels. All files of a run
+are judged together (``batch_load``), and the committed ones become visible at once, each as a
+version of its own.
+
+A run's verdicts stand in its log, under the run's ID in the warehouse. What is logged together
+with a change of the tables counts only if that change was published, so a run that was stopped
+anywhere goes on from the last complete version when it is started again with the same ID.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
-from collections import defaultdict
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import asdict, dataclass, field
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from campaign_warehouse.functions.names import name_date_text
 from campaign_warehouse.operators import checks, dimensions, facts, prepare
-from campaign_warehouse.operators.sequence import number_rows
+from campaign_warehouse.plans import totals
 from campaign_warehouse.plans.feed import Feed
-from campaign_warehouse.plans.warehouse import COLUMNS, Warehouse
-from campaign_warehouse.schema import (
-    CAMPAIGN,
-    COUNTERS,
-    CREATIVE,
-    DIM_TABLES,
-    FACT_TABLES,
-    LEVELS,
-    ORDER,
-    REPORT_COLUMNS,
-)
-from campaign_warehouse.sources.storage import remove_folder
-
-# One wide row type carries every kind of change a file makes, so a file's whole
-# changeset is written by one job into one folder (partitioned by kind).
-CHANGE_COLUMNS = [
-    ("kind", "string"), ("id", "bigint"), ("external_id", "bigint"), ("name", "string"),
-    ("preview_url", "string"), ("parent_id", "bigint"), ("advertiser_id", "bigint"),
-    ("advertiser_name", "string"), ("log_date", "bigint"),
-    *[(c, "bigint") for c in COUNTERS],
-    ("level", "string"), ("n_rows", "bigint"), ("seq", "int"),
-]
-
-LOG_SCHEMA = (
-    "load_rank int, source_file string, status string, kept_rows bigint, campaigns bigint, "
-    "orders bigint, creatives bigint, changes string, new_campaign bigint, new_order bigint, "
-    "new_creative bigint, campaign_days array<bigint>, creative_days array<bigint>"
-)
-
-_DIM_FIELDS = {
-    "campaign": {"id": "campaign_id", "external_id": "external_campaign_id", "name": "name",
-                 "advertiser_id": "advertiser_id", "advertiser_name": "advertiser_name"},
-    "ad_order": {"id": "order_id", "external_id": "external_order_id", "name": "name",
-                 "parent_id": "campaign_id"},
-    "creative": {"id": "creative_id", "external_id": "external_creative_id", "name": "name",
-                 "preview_url": "preview_url", "parent_id": "order_id"},
-}
-_FACT_KEY = {lv.fact_table: lv.key for lv in LEVELS}
-
-
-def to_changes(df: DataFrame, kind: str, seq: int = 0) -> DataFrame:
-    """Rows of a dimension, fact or totals frame in the wide change layout."""
-    if kind in _DIM_FIELDS:
-        mapping = _DIM_FIELDS[kind]
-    elif kind in _FACT_KEY:
-        mapping = {"id": _FACT_KEY[kind], "log_date": "log_date", **{c: c for c in COUNTERS}}
-    else:
-        mapping = {"id": "campaign_id", "level": "level", "n_rows": "n_rows", **{c: c for c in COUNTERS}}
-    cols = []
-    for name, dtype in CHANGE_COLUMNS:
-        if name == "kind":
-            cols.append(F.lit(kind).alias("kind"))
-        elif name == "seq":
-            cols.append(F.lit(seq).cast(dtype).alias("seq"))
-        elif name in mapping:
-            cols.append(F.col(mapping[name]).cast(dtype).alias(name))
-        else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*cols)
-
-
-def from_changes(df: DataFrame, kind: str, keep_seq: bool = False) -> DataFrame:
-    """The rows of one kind from the wide change layout, in their own columns."""
-    rows = df.filter(F.col("kind") == F.lit(kind))
-    if kind in _DIM_FIELDS:
-        back = {v: k for k, v in _DIM_FIELDS[kind].items()}
-        return rows.select(*[F.col(back[c]).alias(c) for c in COLUMNS[kind]])
-    if kind in _FACT_KEY:
-        return rows.select(F.col("id").alias(_FACT_KEY[kind]), "log_date", *COUNTERS)
-    extra = ["seq"] if keep_seq else []
-    return rows.select(F.col("id").alias("campaign_id"), "level", *COUNTERS, "n_rows", *extra)
-
-
-# ---------------------------------------------------------------------------------------
-# Per-campaign totals at each level, the state the reconciliation check runs on.
-
-
-def level_rows(tables: dict[str, DataFrame], fact_rows: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows mapped to (campaign_id, level) through the stored parents: campaign
-    facts by their own campaign_id, order and creative facts by inner joins up the
-    hierarchy (facts with a broken chain don't count)."""
-    campaigns = tables["campaign"].select("campaign_id").distinct()
-    orders = tables["ad_order"].select("order_id", "campaign_id").join(campaigns, "campaign_id", "inner")
-    creatives = tables["creative"].select("creative_id", "order_id").join(orders, "order_id", "inner")
-    parts = [
-        fact_rows["campaign_daily"].select("campaign_id", F.lit("campaign").alias("level"), *COUNTERS),
-        fact_rows["order_daily"].join(orders, "order_id", "inner")
-        .select("campaign_id", F.lit("order").alias("level"), *COUNTERS),
-        fact_rows["creative_daily"].join(creatives.select("creative_id", "campaign_id"), "creative_id", "inner")
-        .select("campaign_id", F.lit("creative").alias("level"), *COUNTERS),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def level_totals(rows: DataFrame, sign: int = 1) -> DataFrame:
-    return rows.groupBy("campaign_id", "level").agg(
-        *[(F.sum(c) * sign).alias(c) for c in COUNTERS], (F.count(F.lit(1)) * sign).alias("n_rows"))
-
-
-def disagreeing(totals: DataFrame) -> DataFrame:
-    """Campaigns whose totals disagree: absent at a level (no fact rows there) or with
-    different sums. Input: (campaign_id, level, six sums, n_rows)."""
-    def at(level: str):
-        return F.max(F.when((F.col("level") == level) & (F.col("n_rows") > 0), F.struct(*COUNTERS)))
-
-    per = totals.groupBy("campaign_id").agg(at("campaign").alias("c"), at("order").alias("o"),
-                                            at("creative").alias("k"))
-    agree = (F.col("c").isNotNull() & F.col("o").isNotNull() & F.col("k").isNotNull()
-             & (F.col("c") == F.col("o")) & (F.col("o") == F.col("k")))
-    # A campaign whose rows are all gone has nothing to disagree on.
-    present = F.col("c").isNotNull() | F.col("o").isNotNull() | F.col("k").isNotNull()
-    return per.filter(present & ~agree).select("campaign_id")
-
-
-# ---------------------------------------------------------------------------------------
+from campaign_warehouse.plans.warehouse import Warehouse, written
+from campaign_warehouse.schema import COUNTERS, CREATIVE, LEVELS, RAW_COUNTERS, REPORT_COLUMNS
+from campaign_warehouse.sources.storage import create_text, list_files, read_text, remove_folder
 
 
 @dataclass
 class FileInfo:
+    """What a report file holds, as far as its own rows tell."""
+
     load_rank: int
     source_file: str
     header_ok: bool
@@ -171,488 +56,150 @@ class FileInfo:
         return None
 
     def report_row(self, status: str) -> dict:
-        counted = status not in ("rejected_header", "rejected_values")
-        return {
-            "source_file": self.source_file,
-            "status": status,
-            "kept_rows": self.kept_rows,
-            "campaigns": self.campaigns if counted else None,
-            "orders": self.orders if counted else None,
-            "creatives": self.creatives if counted else None,
-        }
+        row = {c: asdict(self).get(c) for c in REPORT_COLUMNS} | {"status": status}
+        if status in ("rejected_header", "rejected_values"):
+            row.update(campaigns=None, orders=None, creatives=None)
+        return row
 
 
 class LoadRun:
     """One run over an ordered selection of report files (see module docstring)."""
 
-    def __init__(self, spark: SparkSession, feed: Feed, warehouse: Warehouse, selection: DataFrame,
-                 run_id: str):
-        self.spark = spark
-        self.feed = feed
-        self.wh = warehouse
-        self.selection = selection  # file_name, load_rank
-        self.run_id = run_id
-        self.run_dir = f"{warehouse.path}/_runs/{run_id}"
-        self.log_path = f"{self.run_dir}/log"
-        self.base = warehouse.tables(exclude_batch=run_id)
-        self.committed: list[str] = []  # change folders of committed files, in order
-        self.latest: dict[str, dict[int, str]] = {name: {} for name in FACT_TABLES}
-        self.max_ids: dict[str, int] | None = None
-        self._base_totals: DataFrame | None = None
-        self._bad: int | None = None
-        self._dangling: DataFrame | None = None
+    def __init__(self, spark: SparkSession, feed: Feed, warehouse: Warehouse, files: list[str], run_id: str):
+        self.spark, self.feed, self.wh = spark, feed, warehouse
+        self.files = files      # in load order
+        self.log_dir = f"{warehouse.path}/_runs/{run_id}"
+        self.work = f"{self.log_dir}/work-{uuid.uuid4().hex}"
 
-    # -- file-level prechecks --------------------------------------------------------
+    # -- the log ----------------------------------------------------------------------
 
-    def _prepare(self) -> tuple[list[FileInfo], str]:
-        """One pass over the selected files: write their parsed kept rows to the run
-        folder (partitioned by load_rank) and collect per-file statistics."""
-        sel = self.selection.select("file_name", "load_rank")
-        headers = checks.validate_report_headers(self.feed.report_files.join(sel, "file_name", "inner"))
-        listing = headers.join(sel, "file_name").select("file_name", "load_rank", "header_ok").collect()
-        rows_path = f"{self.run_dir}/rows-{uuid.uuid4().hex}"
-        rows = self.feed.delivery_rows.join(sel.withColumnRenamed("file_name", "source_file"),
-                                            "source_file", "inner")
+    def log(self, verdicts: list[dict], change: int | None = None) -> str:
+        """Note verdicts, which count once the change with this number is published with the
+        name that this returns (at once without a change)."""
+        name = f"{uuid.uuid4().hex}.json"
+        create_text(self.spark, f"{self.log_dir}/{name}", json.dumps({"change": change, "verdicts": verdicts}))
+        return name
+
+    def logged(self) -> dict[str, dict]:
+        """The verdicts of this run that count, by file."""
+        found = {}
+        try:
+            names = [name for name, _ in list_files(self.spark, self.log_dir) if name.endswith(".json")]
+        except Exception as error:      # the Java error of a folder that isn't there
+            if "FileNotFoundException" not in str(error):
+                raise
+            return {}
+        changes = set(self.wh.changes())
+        for name in names:
+            entry = json.loads(read_text(self.spark, f"{self.log_dir}/{name}"))
+            number = entry["change"]
+            if number is None or (number in changes and self.wh.read_change(number)["log"] == name):
+                found |= {v["source_file"]: v for v in entry["verdicts"]}
+        return found
+
+    # -- checks of the files themselves -----------------------------------------------
+
+    def _prepare(self, files: dict[str, int]) -> tuple[list[FileInfo], str]:
+        """One pass over the files' rows: write the kept ones, parsed, to the working folder and
+        collect what the checks need. ``files`` holds each file's place in the run."""
+        ranks = self.spark.createDataFrame(list(files.items()), "source_file string, load_rank int")
+        listed = self.feed.report_files.where(F.col("file_name").isin(list(files)))
+        infos = {r["file_name"]: FileInfo(files[r["file_name"]], r["file_name"], bool(r["header_ok"]))
+                 for r in checks.validate_report_headers(listed).select("file_name", "header_ok").collect()}
+        rows = self.feed.rows_of(list(files)).join(F.broadcast(ranks), "source_file")
         kept = prepare.filter_advertisers(rows, self.feed.advertiser_list)
-        parsed = prepare.with_problems(prepare.parse_fields(
-            prepare.attach_advertiser(kept, self.feed.advertiser_list)))
-        # Range partitioning by (file, line) keeps each file's rows in few output files and
-        # splits a file that holds a large share of all rows across many tasks.
-        parsed.repartitionByRange("load_rank", "line_no").write.partitionBy("load_rank").parquet(rows_path)
-        # A selection without kept rows leaves no file to take the columns from.
-        written = self.spark.read.schema(parsed.schema).parquet(rows_path)
-        stats = written.groupBy("load_rank").agg(
-            F.count(F.lit(1)).alias("kept_rows"),
-            F.sum(F.when(F.col("problem"), 1).otherwise(0)).alias("invalid_rows"),
-            F.count_distinct("external_campaign_id").alias("campaigns"),
-            F.count_distinct("external_order_id").alias("orders"),
-            F.count_distinct("external_creative_id").alias("creatives"),
+        parsed = prepare.with_problems(prepare.parse_fields(prepare.attach_advertiser(kept, self.feed.advertiser_list)))
+        parsed = parsed.drop("day_text", "advertiser_ref", *[lv.ref for lv in LEVELS], *RAW_COUNTERS)
+        # Range partitioning by (file, line) splits a file that holds many of the rows over tasks.
+        path = f"{self.work}/rows"
+        parsed.repartitionByRange("load_rank", "line_no").write.parquet(path)
+        stats = self.spark.read.schema(parsed.schema).parquet(path).groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("kept_rows"), F.count_if("problem").alias("invalid_rows"),
+            *[F.count_distinct(lv.external).alias(n) for lv, n in zip(LEVELS, ("campaigns", "orders", "creatives"))],
             F.min(F.struct("line_no", "log_date")).getField("log_date").alias("first_date"),
-            F.array_sort(F.collect_set("log_date")).alias("days"),
-        ).collect()
-        by_rank = {r["load_rank"]: r for r in stats}
-        infos = []
-        for r in sorted(listing, key=lambda x: x["load_rank"]):
-            info = FileInfo(r["load_rank"], r["file_name"], bool(r["header_ok"]))
-            s = by_rank.get(r["load_rank"])
-            if s is not None:
-                info.kept_rows, info.invalid_rows = s["kept_rows"], s["invalid_rows"]
-                info.campaigns, info.orders, info.creatives = s["campaigns"], s["orders"], s["creatives"]
-                info.first_date, info.days = s["first_date"], list(s["days"] or [])
-            infos.append(info)
-        return infos, rows_path
-
-    # -- state of the run: base tables overlaid with committed changes -----------------
-
-    def _changes(self, kind: str) -> DataFrame | None:
-        if not self.committed:
-            return None
-        return from_changes(self.spark.read.parquet(*self.committed), kind)
-
-    def dims(self) -> dict[str, DataFrame]:
-        out = {}
-        for name in DIM_TABLES:
-            extra = self._changes(name)
-            out[name] = self.base[name] if extra is None else self.base[name].unionByName(extra)
-        return out
-
-    def fact_days(self, name: str, days: list[int]) -> DataFrame:
-        """Current contents of some log_date partitions of a fact table."""
-        groups: dict[str | None, list[int]] = defaultdict(list)
-        for d in days:
-            groups[self.latest[name].get(d)].append(d)
-        parts = []
-        for path, ds in groups.items():
-            src = self.base[name] if path is None else from_changes(self.spark.read.parquet(path), name)
-            parts.append(src.filter(F.col("log_date").isin(ds)))
-        if not parts:
-            return self.base[name].limit(0)
-        return reduce(DataFrame.unionByName, parts)
-
-    def full_fact(self, name: str) -> DataFrame:
-        changed = sorted({d for d in self.latest[name]})
-        untouched = self.base[name].filter(~F.col("log_date").isin(changed)) if changed else self.base[name]
-        if not changed:
-            return untouched
-        return untouched.unionByName(self.fact_days(name, changed))
-
-    def current_tables(self) -> dict[str, DataFrame]:
-        """The six tables as the committed files of this run left them."""
-        return {**self.dims(), **{n: self.full_fact(n) for n in FACT_TABLES}}
-
-    def totals(self) -> DataFrame:
-        """Current per-campaign totals: base totals overlaid by the latest committed values
-        (the changeset with the highest load_rank wins)."""
-        base = self.base_totals().withColumn("seq", F.lit(-1))
-        if not self.committed:
-            return base.drop("seq")
-        changed = self.spark.read.parquet(*self.committed).filter(F.col("kind") == "totals")
-        changed = from_changes(changed, "totals", keep_seq=True)
-        latest = base.unionByName(changed).groupBy("campaign_id", "level").agg(
-            F.max(F.struct("seq", *COUNTERS, "n_rows")).alias("t"))
-        return latest.select("campaign_id", "level", *[F.col(f"t.{c}").alias(c) for c in COUNTERS],
-                             F.col("t.n_rows").alias("n_rows"))
-
-    def base_totals(self) -> DataFrame:
-        if self._base_totals is None:
-            path = f"{self.run_dir}/base_totals-{uuid.uuid4().hex}"
-            level_totals(level_rows(self.base, {n: self.base[n] for n in FACT_TABLES})).write.parquet(path)
-            self._base_totals = self.spark.read.parquet(path)
-        return self._base_totals
-
-    def dangling(self) -> DataFrame:
-        """IDs referenced by stored rows but missing from their dimension. A new entity
-        that receives such an ID would complete an old chain, changing totals outside the
-        touched days; loads then recompute totals in full."""
-        if self._dangling is None:
-            b = self.base
-            camp = b["campaign"].select(F.col("campaign_id").alias("id"))
-            orders = b["ad_order"].select(F.col("order_id").alias("id"))
-            creatives = b["creative"].select(F.col("creative_id").alias("id"))
-            parts = [
-                b["ad_order"].select(F.col("campaign_id").alias("id")).join(camp, "id", "left_anti")
-                .select(F.lit("campaign").alias("level"), "id"),
-                b["creative"].select(F.col("order_id").alias("id")).join(orders, "id", "left_anti")
-                .select(F.lit("order").alias("level"), "id"),
-                b["order_daily"].select(F.col("order_id").alias("id")).join(orders, "id", "left_anti")
-                .select(F.lit("order").alias("level"), "id"),
-                b["creative_daily"].select(F.col("creative_id").alias("id")).join(creatives, "id", "left_anti")
-                .select(F.lit("creative").alias("level"), "id"),
-            ]
-            path = f"{self.run_dir}/dangling-{uuid.uuid4().hex}"
-            reduce(DataFrame.unionByName, parts).distinct().write.parquet(path)
-            self._dangling = self.spark.read.parquet(path)
-        return self._dangling
-
-    def _init_state(self, logged: dict[int, dict]) -> None:
-        row = reduce(lambda a, b: a.crossJoin(b), [
-            self.base[lv.dim_table].agg(F.coalesce(F.max(lv.key), F.lit(0)).alias(lv.name)) for lv in LEVELS
-        ]).first()
-        self.max_ids = {lv.name: int(row[lv.name]) for lv in LEVELS}
-        for rank in sorted(logged):
-            entry = logged[rank]
-            if entry["status"] == "committed":
-                self._register(entry)
-
-    def _register(self, entry: dict) -> None:
-        path = entry["changes"]
-        if path is not None:
-            self.committed.append(path)
-        for d in entry["campaign_days"]:
-            self.latest["campaign_daily"][d] = path
-            self.latest["order_daily"][d] = path
-        for d in entry["creative_days"]:
-            self.latest["creative_daily"][d] = path
-        for lv in LEVELS:
-            self.max_ids[lv.name] += int(entry[f"new_{lv.name}"] or 0)
-
-    def _bad_count(self) -> int:
-        if self._bad is None:
-            self._bad = disagreeing(self.totals()).count()
-        return self._bad
-
-    # -- one file ----------------------------------------------------------------------
-
-    def _file_ids(self, rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-        """The file's entities at each level with their surrogate IDs: stored ones from
-        the dimensions, new ones numbered above the level's maximum in order of first
-        appearance. Also the first row's attributes, which new dimension rows take.
-        Written to the run folder so later steps read a small table instead of
-        re-planning the numbering."""
-        parts = []
-        attrs = {
-            "campaign": ["campaign_name", "advertiser_id", "advertiser_name"],
-            "order": ["order_name", "external_campaign_id"],
-            "creative": ["creative_name", "preview_url", "external_order_id"],
-        }
-        for lv in LEVELS:
-            first = dimensions.first_rows(rows, lv, attrs[lv.name])
-            ids = first.select("external_id")
-            stored = dims[lv.dim_table].join(ids.withColumnRenamed("external_id", lv.external),
-                                             lv.external, "left_semi")
-            keys = stored.groupBy(F.col(lv.external).alias("external_id")).agg(F.max(lv.key).alias("stored_id"))
-            named = first.select(
-                "external_id", "first_line_no",
-                F.coalesce(F.col(attrs[lv.name][0]), F.lit("")).alias("name"),
-                (F.col("advertiser_id") if lv is CAMPAIGN else F.lit(None).cast("bigint")).alias("advertiser_id"),
-                (F.coalesce("advertiser_name", F.lit("")) if lv is CAMPAIGN else F.lit(None).cast("string"))
-                .alias("advertiser_name"),
-                (F.coalesce("preview_url", F.lit("")) if lv is CREATIVE else F.lit(None).cast("string"))
-                .alias("preview_url"),
-                (F.col(ORDER.external) if lv is CREATIVE else F.col(CAMPAIGN.external) if lv is ORDER
-                 else F.lit(None).cast("bigint")).alias("parent_external"),
-            )
-            parts.append(named.join(keys, "external_id", "left").withColumn("level", F.lit(lv.name)))
-        entities = reduce(DataFrame.unionByName, parts)
-        new = number_rows(entities.filter(F.col("stored_id").isNull()), "first_line_no", ["external_id"],
-                          ["level"], out="rank")
-        base_id = F.lit(None).cast("bigint")
-        for lv in LEVELS:
-            base_id = F.when(F.col("level") == lv.name, F.lit(self.max_ids[lv.name])).otherwise(base_id)
-        new = new.withColumn("surrogate_id", base_id + F.col("rank")).drop("rank")
-        old = entities.filter(F.col("stored_id").isNotNull()).withColumn("surrogate_id", F.col("stored_id"))
-        path = f"{self.run_dir}/ids/{self._current_rank}-{uuid.uuid4().hex}"
-        old.unionByName(new).withColumn("is_new", F.col("stored_id").isNull()).drop("stored_id").write.parquet(path)
-        return self.spark.read.parquet(path)
-
-    @staticmethod
-    def _new_dimension_rows(ids: DataFrame) -> dict[str, DataFrame]:
-        """Dimension rows of the file's new entities; parents resolved through ``ids``."""
-        new = ids.filter("is_new")
-
-        def parent(level: str, key: str) -> DataFrame:
-            return ids.filter(F.col("level") == level).select(
-                F.col("external_id").alias("parent_external"), F.col("surrogate_id").alias(key))
-
-        return {
-            "campaign": new.filter(F.col("level") == "campaign").select(
-                F.col("surrogate_id").alias("campaign_id"), F.col("external_id").alias("external_campaign_id"),
-                "name", "advertiser_id", "advertiser_name"),
-            "ad_order": new.filter(F.col("level") == "order").join(parent("campaign", "campaign_id"),
-                                                                   "parent_external", "left").select(
-                F.col("surrogate_id").alias("order_id"), F.col("external_id").alias("external_order_id"),
-                "name", "campaign_id"),
-            "creative": new.filter(F.col("level") == "creative").join(parent("order", "order_id"),
-                                                                      "parent_external", "left").select(
-                F.col("surrogate_id").alias("creative_id"), F.col("external_id").alias("external_creative_id"),
-                "name", "preview_url", "order_id"),
-        }
-
-    def _load_file(self, info: FileInfo, rows_path: str) -> dict:
-        rows = (self.spark.read.option("basePath", rows_path)
-                .parquet(f"{rows_path}/load_rank={info.load_rank}"))
-        dims = self.dims()
-        self._current_rank = info.load_rank
-        ids = self._file_ids(rows, dims)
-        resolved = rows
+            F.array_sort(F.collect_set("log_date")).alias("days"))
+        for r in stats.collect():
+            for name in ("kept_rows", "invalid_rows", "campaigns", "orders", "creatives", "first_date", "days"):
+                setattr(infos[r["source_file"]], name, r[name])
+        return sorted(infos.values(), key=lambda i: i.load_rank), path
+
+    # -- one file at a time -------------------------------------------------------------
+
+    def _load_file(self, info: FileInfo, rows_path: str) -> str:
+        """Judge and load one file by building all six candidate tables.
+
+        This reads the whole warehouse. Runs need it only where stored rows refer to an ID that
+        is still free: the entity that gets it brings old facts into the totals."""
+        before = self.wh.tables()
+        rows = self.spark.read.parquet(rows_path).where(F.col("load_rank") == info.load_rank)
+        new = dimensions.new_entities(rows, before)
+        assigned = written(dimensions.assign_surrogate_keys(new, before), "assigned")
+        ids = dimensions.id_maps(before, assigned)
+        resolved = dimensions.resolve_keys(rows, ids)
+        change, after = self.wh.begin(), dict(before)
         for lv in LEVELS:
-            lv_ids = ids.filter(F.col("level") == lv.name).select(
-                F.col("external_id").alias(lv.external), F.col("surrogate_id").alias(lv.key))
-            resolved = resolved.join(lv_ids, lv.external, "inner")
-        new_dims = self._new_dimension_rows(ids)
-        dims_after = {n: dims[n].unionByName(new_dims[n]) for n in DIM_TABLES}
-
-        day = info.first_date
-        touched_c = sorted(set(info.days) | {day})
-        touched_k = sorted(set(info.days))
-        old = {
-            "campaign_daily": self.fact_days("campaign_daily", touched_c),
-            "order_daily": self.fact_days("order_daily", touched_c),
-            "creative_daily": self.fact_days("creative_daily", touched_k),
-        }
-        contrib = {}
-        for lv in (CAMPAIGN, ORDER):
-            contrib[lv.fact_table] = resolved.groupBy(lv.key, "log_date").agg(*[F.sum(c).alias(c) for c in COUNTERS])
-        last = F.max(F.struct("line_no", *COUNTERS)).alias("last")
-        contrib["creative_daily"] = resolved.groupBy("creative_id", "log_date").agg(last).select(
-            "creative_id", "log_date", *[F.col(f"last.{c}").alias(c) for c in COUNTERS])
-        new_facts = {
-            "campaign_daily": facts.upsert_additive(facts.clear_day(old["campaign_daily"], day),
-                                                    contrib["campaign_daily"], "campaign_id"),
-            "order_daily": facts.upsert_additive(facts.clear_day(old["order_daily"], day),
-                                                 contrib["order_daily"], "order_id"),
-            "creative_daily": facts.replace_rows(old["creative_daily"], contrib["creative_daily"], "creative_id"),
-        }
-        delta = level_totals(level_rows(dims_after, new_facts)).unionByName(
-            level_totals(level_rows(dims_after, old), sign=-1))
-        delta = delta.groupBy("campaign_id", "level").agg(*[F.sum(c).alias(c) for c in COUNTERS + ["n_rows"]])
-        touched = delta.select("campaign_id").distinct()
-        prev = self.totals().join(touched, "campaign_id", "left_semi")
-        after = prev.unionByName(delta).groupBy("campaign_id", "level").agg(
-            *[F.sum(c).alias(c) for c in COUNTERS + ["n_rows"]])
-
-        rank = info.load_rank
-        changes = reduce(DataFrame.unionByName, [
-            *[to_changes(new_dims[n], n, rank) for n in DIM_TABLES],
-            *[to_changes(new_facts[n], n, rank) for n in FACT_TABLES],
-            to_changes(after, "totals", rank),
-        ])
-        # The changeset is written before the verdict: the check then reads a small,
-        # materialized table instead of re-running the file's plan.
-        path = f"{self.run_dir}/changes/{rank}-{uuid.uuid4().hex}"
-        changes.write.parquet(path)
-        written = self.spark.read.parquet(path)
-        new_ids = reduce(DataFrame.unionByName, [
-            from_changes(written, lv.dim_table).select(F.lit(lv.name).alias("level"), F.col(lv.key).alias("id"))
-            for lv in LEVELS])
-        after_w = from_changes(written, "totals")
-        prev = self.totals().join(after_w.select("campaign_id").distinct(), "campaign_id", "left_semi")
-
-        def metric(name: str, df: DataFrame) -> DataFrame:
-            return df.groupBy().count().select(F.lit(name).alias("metric"), F.col("count").alias("value"))
-
-        metrics = reduce(DataFrame.unionByName, [
-            written.filter(F.col("kind").isin(*DIM_TABLES)).groupBy("kind").count()
-            .select(F.concat(F.lit("new_"), "kind").alias("metric"), F.col("count").alias("value")),
-            metric("bad_before", disagreeing(prev)),
-            metric("bad_after", disagreeing(after_w)),
-            metric("collisions", new_ids.join(self.dangling(), ["level", "id"], "left_semi")),
-        ]).collect()
-        m = defaultdict(int, {r["metric"]: int(r["value"]) for r in metrics})
-        if m["collisions"] > 0:
-            # A new ID completes an old chain of stored rows: recompute totals in full.
-            full = {}
-            for n in FACT_TABLES:
-                days = touched_k if n == "creative_daily" else touched_c
-                full[n] = self.full_fact(n).filter(~F.col("log_date").isin(days)).unionByName(
-                    from_changes(written, n))
-            dims_written = {n: dims[n].unionByName(from_changes(written, n)) for n in DIM_TABLES}
-            all_totals = level_totals(level_rows(dims_written, full))
-            path = f"{self.run_dir}/changes/{rank}-{uuid.uuid4().hex}"
-            written.filter(F.col("kind") != "totals").unionByName(
-                to_changes(all_totals, "totals", rank).select(*written.columns)
-            ).write.parquet(path)
-            bad_after_all = disagreeing(from_changes(self.spark.read.parquet(path), "totals")).count()
-        else:
-            bad_after_all = self._bad_count() - m["bad_before"] + m["bad_after"]
-        entry = {
-            "load_rank": rank, "source_file": info.source_file, "kept_rows": info.kept_rows,
-            "campaigns": info.campaigns, "orders": info.orders, "creatives": info.creatives,
-            "changes": None, "new_campaign": 0, "new_order": 0, "new_creative": 0,
-            "campaign_days": touched_c, "creative_days": touched_k,
-        }
-        if bad_after_all == 0:
-            entry.update(status="committed", changes=path, new_campaign=m["new_campaign"],
-                         new_order=m["new_ad_order"], new_creative=m["new_creative"])
+            added = written(dimensions.new_dimension_rows(rows, assigned, ids, lv), "new-rows")
+            after[lv.dim_table] = before[lv.dim_table].unionByName(added)
+            change.add_rows(lv.dim_table, added)
+            days, stored = set(info.days), before[lv.fact_table]
+            if lv is CREATIVE:
+                last = resolved.groupBy(lv.key, "log_date").agg(F.max(F.struct("line_no", *COUNTERS)).alias("last"))
+                touched = facts.replace_rows(stored.where(F.col("log_date").isin(list(days))), last.select(lv.key, "log_date", "last.*"), lv.key)
+            else:
+                days |= {info.first_date}
+                kept = facts.clear_day(stored.where(F.col("log_date").isin(list(days))), info.first_date)
+                touched = facts.upsert_additive(kept, resolved, lv.key)
+            touched = written(touched, "touched")
+            after[lv.fact_table] = stored.where(~F.col("log_date").isin(list(days))).unionByName(touched)
+            change.replace_days(lv.fact_table, touched, sorted(days))
+        compared = totals.side_by_side(totals.stored_totals(after), "campaign_id")
+        status = "rejected_sums" if compared.where(~totals.agree()).limit(1).count() else "committed"
+        verdict = [info.report_row(status)]
+        if status == "committed":
+            change.publish([info.source_file], log=self.log(verdict, change.before.change + 1))
         else:
-            entry.update(status="rejected_sums")
-        self._log([entry])
-        if entry["status"] == "committed":
-            self._register(entry)
-            self._bad = 0
-        return entry
+            self.log(verdict)
+        return status
 
-    def _log(self, entries: list[dict]) -> None:
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+    # -- the run ------------------------------------------------------------------------
 
-    def _load_batched(self, candidates: list[FileInfo], rows_path: str) -> bool:
-        """Evaluate and log all candidate files in a few passes (see batch_load). The
-        committed files share one changeset, carried by the last of them. False when
-        the run needs the file-by-file path instead; nothing is logged then."""
+    def run(self, batched: bool = True) -> DataFrame:
+        """Verdict rows of all selected files. Files that the log doesn't hold are loaded first."""
         from campaign_warehouse.plans.batch_load import BatchLoad
 
-        batch = BatchLoad(self, candidates, rows_path)
-        outcome = batch.evaluate()
-        if outcome is None:
-            return False
-        committed, _, result = outcome
-        carrier: dict = {"changes": None, "new_campaign": 0, "new_order": 0, "new_creative": 0,
-                         "campaign_days": [], "creative_days": []}
-        if committed:
-            tables = batch.final_tables(result)
-            path = f"{self.run_dir}/changes/batch-{uuid.uuid4().hex}"
-            reduce(DataFrame.unionByName, [to_changes(tables[n], n, committed[-1])
-                                           for n in (*DIM_TABLES, *FACT_TABLES)]).write.parquet(path)
-            counts = {r["level"]: int(r["count"])
-                      for r in result["new"].groupBy("level").count().collect()}
-            carrier = {"changes": path, "new_campaign": counts.get("campaign", 0),
-                       "new_order": counts.get("order", 0), "new_creative": counts.get("creative", 0),
-                       "campaign_days": list(result["days_add"]), "creative_days": list(result["days_rep"])}
-        done = set(committed)
-        entries = []
-        for info in candidates:
-            entry = {
-                "load_rank": info.load_rank, "source_file": info.source_file, "kept_rows": info.kept_rows,
-                "campaigns": info.campaigns, "orders": info.orders, "creatives": info.creatives,
-                "changes": None, "new_campaign": 0, "new_order": 0, "new_creative": 0,
-                "campaign_days": [], "creative_days": [],
-                "status": "committed" if info.load_rank in done else "rejected_sums",
-            }
-            if committed and info.load_rank == committed[-1]:
-                entry.update(carrier)
-            entries.append(entry)
-        self._log(entries)
-        return True
-
-    def _read_log(self) -> dict[int, dict]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        except AnalysisException:
-            return {}
-        return {r["load_rank"]: r.asDict() for r in rows}
-
-    # -- the run -------------------------------------------------------------------------
-
-    def run(self, publish: bool = True, batched: bool = True) -> DataFrame:
-        """Verdict rows of all selected files. Files not yet logged are evaluated in a
-        few passes over all of them (``batched``), starting from the state the logged
-        files left; runs the passes can't model go file by file."""
-        infos, rows_path = self._prepare()
-        logged = self._read_log()
-        self._init_state(logged)
-        candidates = [i for i in infos if i.precheck() is None and i.load_rank not in logged]
-        if batched and candidates:
-            if self._load_batched(candidates, rows_path):
-                logged = self._read_log()
-                self.committed = []
-                self.latest = {name: {} for name in FACT_TABLES}
-                self._init_state(logged)
-        report = []
-        for info in infos:
-            if info.load_rank in logged:
-                entry = logged[info.load_rank]
-                report.append(info.report_row(entry["status"]))
-                continue
-            status = info.precheck()
-            if status is not None:
-                report.append(info.report_row(status))
-                continue
-            entry = self._load_file(info, rows_path)
-            report.append(info.report_row(entry["status"]))
-        if publish and not self._published():
-            self.publish()
-            self.spark.createDataFrame([(self.run_id,)], "run_id string").write.mode("overwrite").parquet(f"{self.run_dir}/published")
-            remove_folder(self.spark, rows_path)     # written by _prepare above
+        done = self.logged()
+        todo = {name: rank for rank, name in enumerate(self.files, 1) if name not in done}
+        if todo:
+            try:
+                infos, rows_path = self._prepare(todo)
+                rejected = [i.report_row(i.precheck()) for i in infos if i.precheck()]
+                candidates = [i for i in infos if not i.precheck()]
+                if not (batched and candidates and BatchLoad(self, candidates, rows_path).load(rejected)):
+                    if rejected:
+                        self.log(rejected)
+                    for info in candidates:
+                        self._load_file(info, rows_path)
+            finally:
+                remove_folder(self.spark, self.work)
+            done = self.logged()
         schema = "source_file string, status string, kept_rows bigint, campaigns bigint, orders bigint, creatives bigint"
-        return self.spark.createDataFrame(report, schema).select(*REPORT_COLUMNS)
-
-    def _published(self) -> bool:
-        """Whether this run has reached the warehouse. Starting it again then only reports:
-        its days may have been corrected by later loads since."""
-        try:
-            return not self.spark.read.schema("run_id string").parquet(f"{self.run_dir}/published").isEmpty()
-        except AnalysisException:
-            return False
-
-    def publish(self) -> None:
-        """Write the committed changes into the warehouse tables. Repeating a publish
-        (after a crash, or on a restart of a finished run) gives the same tables."""
-        if not self.committed:
-            return
-        for name in DIM_TABLES:
-            self.wh.write_dimension_rows(name, self._changes(name), self.run_id)
-        for name in FACT_TABLES:
-            days = sorted(self.latest[name])
-            if days:
-                written = self.spark.createDataFrame([(day,) for day in days], "log_date long")
-                self.wh.write_fact_days(name, self.fact_days(name, days), written)
-
-
-# ---------------------------------------------------------------------------------------
-# Entry points.
+        return self.spark.createDataFrame([[done[name][c] for c in REPORT_COLUMNS] for name in self.files], schema)
 
 
 def ordered_selection(files: DataFrame, by_arrival: bool = False) -> DataFrame:
-    """Add load_rank: by the first YYYY-MM-DD of the name as text, then the name in
-    binary order; or by arrival (modified_at, then name)."""
-    from pyspark.sql import Window
-    from campaign_warehouse.functions.names import name_date_text
-
-    if by_arrival:
-        w = Window.orderBy("modified_at", F.col("file_name").cast("binary"))
-    else:
-        w = Window.orderBy(name_date_text("file_name"), F.col("file_name").cast("binary"))
-    return files.select("file_name", "modified_at").withColumn("load_rank", F.row_number().over(w))
+    """Add load_rank: by the first YYYY-MM-DD of the name as text, then the name in binary order;
+    or by arrival (modified_at, then name). One row per file, so this stays small."""
+    first = F.col("modified_at") if by_arrival else name_date_text("file_name")
+    order = Window.orderBy(first, F.col("file_name").cast("binary"))
+    return files.select("file_name", "modified_at").withColumn("load_rank", F.row_number().over(order))
 
 
 def load_files(spark: SparkSession, feed: Feed, warehouse: Warehouse, files: DataFrame,
-               run_id: str | None = None, by_arrival: bool = False,
-               publish: bool = True, batched: bool = True) -> DataFrame:
+               run_id: str | None = None, by_arrival: bool = False, batched: bool = True) -> DataFrame:
     """Load the given files (a frame with file_name and modified_at) in order, each
-    all-or-nothing, and return one verdict row per file. The listing of files is one row
-    per file, so ordering it is bounded by the number of files."""
-    selection = ordered_selection(files, by_arrival)
+    all-or-nothing, and return one verdict row per file."""
+    selection = ordered_selection(files, by_arrival).orderBy("load_rank").select("file_name")
+    names = [r["file_name"] for r in selection.collect()]
     # The files belong to the run's identity: the same ID with other files is another run.
-    names = "\n".join(r["file_name"] for r in selection.orderBy("load_rank").select("file_name").collect())
-    identity = f"{run_id or uuid.uuid4().hex}-{hashlib.sha256(names.encode()).hexdigest()[:16]}"
-    return LoadRun(spark, feed, warehouse, selection, identity).run(publish=publish, batched=batched)
+    identity = f"{run_id or uuid.uuid4().hex}-{hashlib.sha256(chr(10).join(names).encode()).hexdigest()[:16]}"
+    return LoadRun(spark, feed, warehouse, names, identity).run(batched)

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings for a session created by this library's command line or tests. On a cluster,
@@ -49,3 +53,9 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent Spark jobs at the same time, so that small ones don't wait for each other."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [running.result() for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]

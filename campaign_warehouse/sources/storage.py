@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,40 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return sorted((s.getPath().getName(), s.getModificationTime()) for s in system.listStatus(target) if s.isFile())
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders right in a folder; none if it doesn't exist."""
+    system, target = _open(spark, folder)
+    return sorted(s.getPath().getName() for s in system.listStatus(target) if s.isDirectory()) if system.exists(target) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file, whole."""
+    system, target = _open(spark, path)
+    stream = system.open(target)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file at once: readers see all of it or nothing. An error if it exists.
+
+    The text is written beside its place, under a name that Spark and listings by suffix pass
+    over, and then moved there."""
+    system, target = _open(spark, path)
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}.draft")
+    stream = system.create(draft)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if system.exists(target) or not system.rename(draft, target):
+        system.delete(draft, False)
+        raise FileExistsError(path)
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line as it stands, a byte-order mark included; None for an empty file."""
     system, target = _open(spark, path)

@@ -48,9 +48,11 @@ def feed(spark, tmp_path):
     return str(tmp_path)
 
 
-def _files(warehouse, name, part):
-    folder = os.path.join(warehouse.table_path(name), part)
-    return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+def _files(warehouse, name, day):
+    """The files that a day of a fact table is read from."""
+    files = warehouse.table(name, days=[day]).inputFiles()
+    assert files
+    return sorted(files)
 
 
 def _impressions(df):
@@ -60,7 +62,7 @@ def _impressions(df):
 def test_steps_write_only_what_a_file_changes(spark, feed, tmp_path):
     path = os.path.join(tmp_path, "warehouse")
     warehouse = Warehouse.create(spark, path, file_jobs.Feed(spark, feed).stored())
-    before = {name: _files(warehouse, name, f"log_date={DAY - 86400}") for name in ("campaign_daily", "creative_daily")}
+    before = {name: _files(warehouse, name, DAY - 86400) for name in ("campaign_daily", "creative_daily")}
 
     campaigns = file_jobs.insert_campaigns(spark, feed, FILE, path)
     want = [(1, 7, "first name", 5, "Five"), (2, 8, "campaign 8", 5, "Five")]
@@ -76,7 +78,7 @@ def test_steps_write_only_what_a_file_changes(spark, feed, tmp_path):
     assert _impressions(file_jobs.clear_campaign_day(spark, feed, DAY, path)) == [
         (1, DAY - 86400, 100), (1, DAY + 86400, 300), (2, DAY + 86400, 3)]
     assert file_jobs.clear_campaign_day(spark, feed, None, path).count() == 3
-    assert before == {name: _files(warehouse, name, f"log_date={DAY - 86400}") for name in before}
+    assert before == {name: _files(warehouse, name, DAY - 86400) for name in before}
 
 
 def test_revisions_leave_out_equal_figures(spark, feed):

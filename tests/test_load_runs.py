@@ -150,9 +150,21 @@ def _load(spark, feed_dir, tmp_path, batched):
     return report, wh
 
 
-def test_batched_run_equals_file_by_file(spark, feed_dir, tmp_path):
-    batched, wh_b = _load(spark, feed_dir, tmp_path, True)
-    sequential, wh_s = _load(spark, feed_dir, tmp_path, False)
+@pytest.fixture(scope="module")
+def joint(spark, feed_dir, tmp_path_factory):
+    """Verdicts and warehouse of a run that judges its files together. Tests only read it."""
+    return _load(spark, feed_dir, tmp_path_factory.mktemp("joint"), True)
+
+
+@pytest.fixture(scope="module")
+def single(spark, feed_dir, tmp_path_factory):
+    """The same, file by file."""
+    return _load(spark, feed_dir, tmp_path_factory.mktemp("single"), False)
+
+
+def test_batched_run_equals_file_by_file(joint, single):
+    batched, wh_b = joint
+    sequential, wh_s = single
     assert {k: v[1] for k, v in batched.items()} == EXPECTED
     assert batched == sequential
     for name in WAREHOUSE_TABLES:
@@ -160,8 +172,96 @@ def test_batched_run_equals_file_by_file(spark, feed_dir, tmp_path):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_rejected_file_takes_no_surrogate_ids(spark, feed_dir, tmp_path):
+def test_every_file_makes_a_version_that_stays_readable(joint, single):
+    """The joint evaluation leaves after each file what loading file by file leaves."""
+    from campaign_warehouse.plans.versions import describe_change
+
+    joint, single = joint[1], single[1]
+    committed = [name for name, status in EXPECTED.items() if status == "committed"]
+    assert joint.loaded() == single.loaded() == list(enumerate(committed, 1))
+    steps = {(r["version"], r["table_name"]): tuple(r)[3:] for r in describe_change(joint, joint.changes()[-1]).collect()}
+    before = {name: _keyed(joint.table(name, 0)) for name in WAREHOUSE_TABLES}
+    for version in range(1, len(committed) + 1):
+        for name in WAREHOUSE_TABLES:
+            rows = joint.table(name, version)
+            assert _sorted(rows) == _sorted(single.table(name, version)), (version, name)
+            old, new = before[name], _keyed(rows)
+            assert steps[version, name] == (rows.count(), len(new.keys() - old.keys()), sum(old[k] != new[k] for k in old.keys() & new.keys()),
+                                            len(old.keys() - new.keys())), (version, name)
+            before[name] = new
+
+
+def test_a_load_reads_no_day_that_its_file_leaves_alone(spark, feed_dir, tmp_path):
+    import shutil
+
+    feed = Feed(spark, feed_dir)
+    wh = Warehouse.create(spark, str(tmp_path / "wh-days"), feed.stored())
+    files = feed.dated_files.select("file_name", "modified_at")
+    first, later = (files.where(files.file_name == f"DeliveryReport_2016-05-0{day}.csv") for day in (2, 4))
+    load_files(spark, feed, wh, first)
+    # Its totals are known now, so the stored day may as well be gone.
+    for name in ("campaign_daily", "order_daily", "creative_daily"):
+        for write in os.listdir(wh.table_path(name)):
+            shutil.rmtree(os.path.join(wh.table_path(name), write, f"log_date={D1}"), ignore_errors=True)
+    assert [r["status"] for r in load_files(spark, feed, wh, later).collect()] == ["committed"]
+
+
+def test_a_stop_before_the_switch_changes_nothing_for_readers(spark, feed_dir, tmp_path, monkeypatch):
+    feed = Feed(spark, feed_dir)
+    wh = Warehouse.create(spark, str(tmp_path / "wh-stopped"), feed.stored())
+    files, before = feed.dated_files.select("file_name", "modified_at"), _contents(wh)
+    reading = wh.tables()
+
+    def stop(*_, **__):
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "_publish", stop)
+        with pytest.raises(Stopped):
+            load_files(spark, feed, wh, files, run_id="again")
+    assert _contents(wh) == before
+    report = {r["source_file"]: r["status"] for r in load_files(spark, feed, wh, files, run_id="again").collect()}
+    assert report == EXPECTED and _contents(wh) != before
+    # Who started reading earlier still sees the earlier tables, all of them.
+    assert {name: _sorted(rows) for name, rows in reading.items()} == before
+
+
+def test_loads_can_be_taken_back(spark, feed_dir, tmp_path):
+    from campaign_warehouse.plans.versions import take_back
+
     _, wh = _load(spark, feed_dir, tmp_path, True)
+    after = _contents(wh)
+    undone = take_back(wh, "DeliveryReport_2016-05-04_v2.csv").collect()
+    want = {name: _sorted(wh.table(name, 3)) for name in WAREHOUSE_TABLES}
+    assert _contents(wh) == want != after
+    changes = {(r["table_name"], r["entity_id"], r["log_date"]): tuple(r)[3:] for r in undone}
+    assert changes["campaign_daily", 2, D1 + 3 * DAY] == ("reverted", 15, 9)
+    assert changes["campaign", 3, None] == ("removed", None, None)
+    assert ("creative_daily", 1, D1 + DAY) not in changes
+    assert wh.loaded()[-1][1] == "DeliveryReport_2016-05-04.csv"
+    with pytest.raises(ValueError):
+        take_back(wh, "DeliveryReport_2016-05-07.csv")
+    assert _contents(wh) == want
+    # Loading the undone files again brings the tables back, IDs included.
+    feed = Feed(spark, feed_dir)
+    files = feed.dated_files.select("file_name", "modified_at")
+    load_files(spark, feed, wh, files.where("file_name > 'DeliveryReport_2016-05-04.csv'"))
+    assert _contents(wh) == after
+
+
+def test_two_writers_do_not_mix(spark, feed_dir, tmp_path):
+    wh = Warehouse.create(spark, str(tmp_path / "wh-two"), Feed(spark, feed_dir).stored())
+    first, second = wh.begin(), wh.begin()
+    for change, name in ((first, "one"), (second, "two")):
+        change.add_rows("campaign", spark.createDataFrame([(9, 9, name, 1, "A")], wh.table("campaign").schema))
+    first.publish()
+    with pytest.raises(FileExistsError):
+        second.publish()
+    assert [r["name"] for r in wh.table("campaign").where("campaign_id = 9").collect()] == ["one"]
+
+
+def test_rejected_file_takes_no_surrogate_ids(joint):
+    _, wh = joint
     campaigns = {r["external_campaign_id"]: r["campaign_id"] for r in wh.table("campaign").collect()}
     # 200 first appears in the rejected 05-03 file; it is numbered when 05-04 commits.
     assert campaigns == {100: 1, 200: 2, 300: 3}
@@ -176,8 +276,8 @@ class Stopped(Exception):
     pass
 
 
-def test_resumed_run_equals_uninterrupted_run(spark, feed_dir, tmp_path, monkeypatch):
-    whole, wh_whole = _load(spark, feed_dir, tmp_path, True)
+def test_resumed_run_equals_uninterrupted_run(spark, feed_dir, tmp_path, monkeypatch, joint):
+    whole, wh_whole = joint
     feed = Feed(spark, feed_dir)
     wh = Warehouse.create(spark, str(tmp_path / "wh-resumed"), feed.stored())
     files = feed.dated_files.select("file_name", "modified_at")
@@ -202,8 +302,20 @@ def test_resumed_run_equals_uninterrupted_run(spark, feed_dir, tmp_path, monkeyp
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
+def _sorted(rows):
+    return sorted(map(tuple, rows.collect()), key=repr)
+
+
+def _keyed(rows):
+    """Rows by entity and day; repeated ones together."""
+    found = {}
+    for r in sorted(map(tuple, rows.collect()), key=repr):
+        found.setdefault(r[:2] if "log_date" in rows.columns else r[0], []).append(r)
+    return found
+
+
 def _contents(wh):
-    return {name: sorted(map(tuple, wh.table(name).collect()), key=repr) for name in WAREHOUSE_TABLES}
+    return {name: _sorted(wh.table(name)) for name in WAREHOUSE_TABLES}
 
 
 def test_a_run_id_covers_only_its_own_files_and_is_published_once(spark, feed_dir, tmp_path):
@@ -240,11 +352,11 @@ def test_writing_the_same_tables_again_changes_nothing(spark, feed_dir, tmp_path
     assert dict(wh.table("campaign_daily").dtypes)["log_date"] == "bigint"
 
 
-def test_a_load_from_csv_files_equals_one_from_tables(spark, feed_dir, tmp_path):
+def test_a_load_from_csv_files_equals_one_from_tables(spark, feed_dir, tmp_path, joint):
     from campaign_warehouse.plans.import_csv import import_csv_folder
     from campaign_warehouse.session import checkpoint_root
 
-    whole, wh_tables = _load(spark, feed_dir, tmp_path, True)
+    whole, wh_tables = joint
     reports = tmp_path / "reports"
     reports.mkdir()
     for at, (name, rows) in enumerate(FILES.items()):
