@@ -28,7 +28,9 @@ from campaign_warehouse.plans import totals
 from campaign_warehouse.plans.feed import Feed
 from campaign_warehouse.plans.warehouse import Warehouse, written
 from campaign_warehouse.schema import COUNTERS, CREATIVE, LEVELS, RAW_COUNTERS, REPORT_COLUMNS
-from campaign_warehouse.sources.storage import create_text, list_files, read_text, remove_folder
+from campaign_warehouse.sources.storage import create_text, folder_exists, list_files, read_text, remove_folder
+
+VERDICTS = "source_file string, status string, kept_rows bigint, campaigns bigint, orders bigint, creatives bigint"
 
 
 @dataclass
@@ -82,13 +84,9 @@ class LoadRun:
 
     def logged(self) -> dict[str, dict]:
         """The verdicts of this run that count, by file."""
-        found = {}
-        try:
-            names = [name for name, _ in list_files(self.spark, self.log_dir) if name.endswith(".json")]
-        except Exception as error:      # the Java error of a folder that isn't there
-            if "FileNotFoundException" not in str(error):
-                raise
+        if not folder_exists(self.spark, self.log_dir):
             return {}
+        found, names = {}, [name for name, _ in list_files(self.spark, self.log_dir) if name.endswith(".json")]
         changes = set(self.wh.changes())
         for name in names:
             entry = json.loads(read_text(self.spark, f"{self.log_dir}/{name}"))
@@ -182,8 +180,7 @@ class LoadRun:
             finally:
                 remove_folder(self.spark, self.work)
             done = self.logged()
-        schema = "source_file string, status string, kept_rows bigint, campaigns bigint, orders bigint, creatives bigint"
-        return self.spark.createDataFrame([[done[name][c] for c in REPORT_COLUMNS] for name in self.files], schema)
+        return self.spark.createDataFrame([[done[name][c] for c in REPORT_COLUMNS] for name in self.files], VERDICTS)
 
 
 def ordered_selection(files: DataFrame, by_arrival: bool = False) -> DataFrame:

@@ -22,6 +22,11 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return sorted((s.getPath().getName(), s.getModificationTime()) for s in system.listStatus(target) if s.isFile())
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    system, target = _open(spark, folder)
+    return system.exists(target)
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders right in a folder; none if it doesn't exist."""
     system, target = _open(spark, folder)

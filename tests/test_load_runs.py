@@ -352,19 +352,80 @@ def test_writing_the_same_tables_again_changes_nothing(spark, feed_dir, tmp_path
     assert dict(wh.table("campaign_daily").dtypes)["log_date"] == "bigint"
 
 
+def _land(folder, names, advertisers=None):
+    """Write some files as CSV, each a second after the one before; columns take turns."""
+    folder.mkdir(exist_ok=True)
+    for name in names:
+        at = list(FILES).index(name)
+        with open(folder / name, "w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([r[at:] + r[:at] for r in [REQUIRED_HEADERS, *FILES[name]]])
+        os.utime(folder / name, (1.4e9 + at,) * 2)
+    if advertisers:
+        advertisers.write_text("Advertiser ID,Advertiser Name,Tier\n1,Acme,Gold\n2,Beta,Gold\n")
+
+
+def test_csv_files_load_once_as_they_land(spark, feed_dir, tmp_path, joint, monkeypatch):
+    from campaign_warehouse.plans import import_csv
+
+    whole, wh_tables = joint
+    reports, advertisers = tmp_path / "reports", tmp_path / "advertisers.csv"
+    wh = Warehouse.create(spark, str(tmp_path / "wh-landed"), Feed(spark, feed_dir).stored())
+
+    def load():
+        found = import_csv.stream_csv_folder(spark, str(reports), str(advertisers), wh.path, str(tmp_path / "state")).collect()
+        assert len(found) == len({r["source_file"] for r in found})
+        return {r["source_file"]: tuple(r) for r in found}
+
+    names = list(FILES)
+    _land(reports, names[:4], advertisers)
+    (reports / "_2016-05-01.csv").touch()       # hidden to Spark's own streams, and empty
+    os.utime(reports / "_2016-05-01.csv", (1.3e9,) * 2)
+    (reports / "notes.txt").write_text("not a report")
+    assert load().keys() == {*names[:4], "_2016-05-01.csv"}
+    _land(reports, names[4:])
+
+    # Stopped once the files are loaded, but before the stream knows it.
+    real = import_csv._load_csvs
+
+    def stop_after(*args, **options):
+        real(*args, **options)
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(import_csv, "_load_csvs", stop_after)
+        with pytest.raises(Exception, match="Stopped"):
+            load()
+    got = load()
+    assert got.pop("_2016-05-01.csv")[1:3] == ("rejected_header", 0)
+    assert got == whole == {k: v for k, v in load().items() if k in whole}
+    assert _contents(wh) == _contents(wh_tables)
+    assert [name for _, name in wh.loaded()] == [name for _, name in wh_tables.loaded()]
+
+
+def test_a_stored_feed_reads_only_the_files_asked_for(spark, feed_dir, tmp_path):
+    from campaign_warehouse.sources.feed_store import StoredFeed
+
+    plain = Feed(spark, feed_dir)
+    listing = plain.report_files
+    stored = StoredFeed.create(spark, str(tmp_path / "feed"), plain)
+    assert _sorted(stored.delivery_rows) == _sorted(plain.delivery_rows.select(*stored.delivery_rows.columns))
+    name = "DeliveryReport_2016-05-04.csv"
+    rows = stored.rows_of([name, "absent_2016-05-04.csv"])
+    assert all("name_date=2016-05-04" in f for f in rows.inputFiles())
+    assert {r["source_file"] for r in rows.collect()} == {name} and rows.count() == len(FILES[name])
+    stored.add(listing.where(listing.file_name == name).selectExpr("'late.csv' AS file_name", "modified_at", "header"),
+               plain.delivery_rows.selectExpr("'late.csv' AS source_file", *[c for c in plain.delivery_rows.columns if c != "source_file"]))
+    assert StoredFeed(spark, stored.data_dir).rows_of(["late.csv"]).count() == plain.delivery_rows.count()
+    assert StoredFeed(spark, stored.data_dir).rows_of([]).count() == 0
+
+
 def test_a_load_from_csv_files_equals_one_from_tables(spark, feed_dir, tmp_path, joint):
     from campaign_warehouse.plans.import_csv import import_csv_folder
     from campaign_warehouse.session import checkpoint_root
 
     whole, wh_tables = joint
-    reports = tmp_path / "reports"
-    reports.mkdir()
-    for at, (name, rows) in enumerate(FILES.items()):
-        turned = [r[at:] + r[:at] for r in [REQUIRED_HEADERS, *rows]]      # columns in another order each time
-        with open(reports / name, "w", newline="") as file:
-            csv.writer(file, lineterminator="\n").writerows(turned)
-    advertisers = tmp_path / "advertisers.csv"
-    advertisers.write_text("Advertiser ID,Advertiser Name,Tier\n1,Acme,Gold\n2,Beta,Gold\n")
+    reports, advertisers = tmp_path / "reports", tmp_path / "advertisers.csv"
+    _land(reports, FILES, advertisers)
     wh = Warehouse.create(spark, str(tmp_path / "wh-csv"), Feed(spark, feed_dir).stored())
     got = import_csv_folder(spark, str(reports), str(advertisers), wh.path).collect()
     assert {r["source_file"]: tuple(r) for r in got} == whole
