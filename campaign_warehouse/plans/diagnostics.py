@@ -23,12 +23,15 @@ def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
 
-def approx_distinct_creatives(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct creatives per advertiser text and UTC day (HyperLogLog++, relative
-    standard deviation ``rsd``), over valid kept rows of eligible files."""
+def approx_distinct_creatives(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+    """Distinct creatives per advertiser text and UTC day, over valid kept rows of eligible files.
+
+    The sketches (HyperLogLog with 2^``precision`` registers, a standard error below 1 %) list
+    their first values one by one, so small groups are counted exactly."""
     valid = Feed(spark, data_dir).valid
+    sketch = F.hll_sketch_agg("external_creative_id", precision)
     return valid.groupBy("advertiser_ref", epoch_day("log_date").alias("day")).agg(
-        F.approx_count_distinct("external_creative_id", rsd).cast("double").alias("approx_creatives"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_creatives"))
 
 
 def sample_rows_for_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:

@@ -149,16 +149,15 @@ def advertiser_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_funnel_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time completion funnel per campaign and the step with the largest fall."""
     sums = checks.totals_from_campaigns(_tables(spark, data_dir)["campaign_daily"])
-    rates = sums.select(
+    # All rates share a divisor, so whole-number falls decide, and equal ones are equal.
+    reached = ["impression_count", *(f"viewed_{q}_count" for q in (25, 50, 75, 100))]
+    falls = [F.col(a) - F.col(b) for a, b in zip(reached, reached[1:])]
+    biggest, labels = F.greatest(*falls), ("start_25", "25_50", "50_75", "75_100")
+    earliest = F.coalesce(*[F.when(fall == biggest, label) for fall, label in zip(falls, labels)])
+    return sums.select(
         "campaign_id", F.col("impression_count").alias("impressions"),
-        *[_ratio(f"viewed_{q}_count", "impression_count").alias(f"rate_{q}") for q in (25, 50, 75, 100)])
-    steps = [("start_25", F.lit(1.0) - F.col("rate_25")), ("25_50", F.col("rate_25") - F.col("rate_50")),
-             ("50_75", F.col("rate_50") - F.col("rate_75")), ("75_100", F.col("rate_75") - F.col("rate_100"))]
-    biggest = F.greatest(*[expr for _, expr in steps])
-    choice = None
-    for label, expr in steps:  # earliest step wins a tie
-        choice = F.when(expr == biggest, F.lit(label)) if choice is None else choice.when(expr == biggest, F.lit(label))
-    return rates.withColumn("steepest_step", F.when(F.col("impressions") != 0, choice))
+        *[_ratio(f"viewed_{q}_count", "impression_count").alias(f"rate_{q}") for q in (25, 50, 75, 100)],
+        F.when(F.col("impression_count") != 0, earliest).alias("steepest_step"))
 
 
 def delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

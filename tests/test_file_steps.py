@@ -4,11 +4,13 @@ The report rows, names and counters are made up for these tests.
 """
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from campaign_warehouse.plans import file_jobs, history
+from campaign_warehouse.operators import checks
+from campaign_warehouse.plans import diagnostics, feed_jobs, file_jobs, history, warehouse_reports
 from campaign_warehouse.plans.warehouse import Warehouse
 from campaign_warehouse.schema import COUNTERS
 
@@ -103,3 +105,64 @@ def test_rebuilt_facts_follow_the_creatives(spark, feed, tmp_path):
     history.rebuild_rollups(spark, feed, path)
     for name in ("campaign_daily", "order_daily"):
         assert _impressions(warehouse.table(name)) == [(1, DAY - 86400, 100), (1, DAY + 86400, 300)]
+
+
+def _of_file(df, file=FILE):
+    """A file's rows without its name."""
+    return sorted(tuple(r)[1:] for r in df.where(df.source_file == file).collect())
+
+
+def test_rows_split_into_figures_and_entities(spark, feed):
+    assert _of_file(feed_jobs.project_metrics(spark, feed)) == [
+        (2, DAY, 10, 1, 0, 0, 0, 0), (3, DAY, 5, 1, 0, 0, 0, 0), (4, DAY + 86400, 3, 1, 0, 0, 0, 0)]
+    assert _of_file(feed_jobs.project_entities(spark, feed)) == [
+        (2, 5, 7, "campaign 7", 70, "order", 70, "creative", "u"), (3, 5, 7, "campaign 007", 70, "order", 71, "creative", "u"),
+        (4, 5, 8, "campaign 8", 80, "order", 80, "creative", "u")]
+
+
+def test_rows_take_the_listed_name_of_their_advertiser(spark, feed):
+    got = feed_jobs.attach_advertiser(spark, feed)
+    assert {(r["advertiser_ref"], r["advertiser_name"]) for r in got.collect()} == {("5", "Five")} and got.count() == 6
+
+
+def test_daily_facts_of_a_file(spark, feed):
+    """Campaigns and orders add up, '007' and '7' together; of a creative, the last row counts."""
+    assert [r[:4] for r in _of_file(feed_jobs.campaign_daily(spark, feed))] == [(7, DAY, 15, 2), (8, DAY + 86400, 3, 1)]
+    assert [r[:4] for r in _of_file(feed_jobs.order_daily(spark, feed))] == [(70, DAY, 15, 2), (80, DAY + 86400, 3, 1)]
+    creatives = feed_jobs.creative_daily(spark, feed).where(f"source_file = '{FILE}'")
+    assert sorted(tuple(r) for r in creatives.select("external_creative_id", "log_date", "impression_count").collect()) == [
+        (70, DAY, 10), (71, DAY, 5), (80, DAY + 86400, 3)]
+
+
+def test_entities_are_counted_and_have_to_rise(spark, feed):
+    counts = {r["source_file"]: tuple(r)[1:] for r in feed_jobs.entity_counts(spark, feed).collect()}
+    assert counts == {FILE: (3, 2, 2, 3), RESENT: (1, 1, 1, 1), AGAIN: (2, 2, 2, 2)}
+    rows = [("rises", 1, 2, 3), ("few orders", 2, 2, 3), ("few creatives", 1, 2, 2), ("empty", 0, 0, 0)]
+    judged = checks.check_cardinality(spark.createDataFrame(rows, "source_file string, campaigns long, orders long, creatives long"))
+    assert {r["source_file"] for r in judged.collect() if r["passed"]} == {"rises"}
+
+
+def test_new_orders_and_creatives_take_the_parent_of_their_first_row(spark, feed):
+    assert sorted(map(tuple, file_jobs.insert_orders(spark, feed, FILE).collect())) == [(1, 70, "order", 1), (2, 80, "order", 2)]
+    assert sorted(map(tuple, file_jobs.insert_creatives(spark, feed, FILE).collect())) == [
+        (1, 70, "creative", "u", 1), (2, 71, "creative", "u", 1), (3, 80, "creative", "u", 2)]
+
+
+def test_the_earliest_of_equal_falls_is_the_steepest(spark, tmp_path):
+    days = [(1, 0, 10, 0, 8, 6, 6, 6), (2, 0, 10, 0, 9, 6, 3, 2), (3, 0, 0, 0, 0, 0, 0, 0)]
+    spark.createDataFrame(days, f"campaign_id long, {FACTS}").write.parquet(os.path.join(tmp_path, "stored_campaign_days.parquet"))
+    for name in ("stored_campaigns", "stored_ad_orders", "stored_creatives", "stored_order_days", "stored_creative_days"):
+        spark.range(0).write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
+    got = warehouse_reports.view_funnel_by_campaign(spark, str(tmp_path))
+    assert {r["campaign_id"]: (r["rate_50"], r["steepest_step"]) for r in got.collect()} == {
+        1: (0.6, "start_25"), 2: (0.6, "25_50"), 3: (None, None)}
+
+
+def test_small_groups_of_creatives_are_counted_exactly(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    exact = feed_jobs.Feed(spark, folder).valid.selectExpr("advertiser_ref", "floor(log_date / 86400) AS day", "external_creative_id") \
+        .groupBy("advertiser_ref", "day").agg(F.count_distinct("external_creative_id").alias("n"))
+    want = {(r[0], date(1970, 1, 1) + timedelta(r[1])): r[2] for r in exact.collect()}
+    got = {(r[0], r[1]): r[2] for r in diagnostics.approx_distinct_creatives(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - n) <= (0.05 * n if n > 100 else 0) for k, n in want.items())
