@@ -6,7 +6,7 @@ is described by the largest and the mean response over its chunks, from which a
 layer gives the probability of good quality.
 
 The network is fitted in one task on at most ``sample_rows`` labelled documents, chosen by
-hash, and at most ``CHUNKS_SEEN`` chunks of each. Scoring reads every byte of every
+hash, and in each round at most ``CHUNKS_SEEN`` chunks of each. Scoring reads every byte of every
 document, without a shuffle; memory is bounded by a batch of chunks.
 
 Defined results: a null or empty text is scored as one chunk without bytes; repeated rows
@@ -129,12 +129,16 @@ def _fit(sample: pa.Table, epochs: int = 12, batch: int = 32) -> pa.Table:
     return pa.table({"model": [pickle.dumps(net)]})
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> bytes:
-    """The network, from documents with ``doc_id``, ``text`` and ``quality`` (0 or 1)."""
-    ship_code(labelled.sparkSession)
-    sample = labelled.where("quality is not null").select("text", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id", "text").alias("_order")) \
-        .orderBy("_order").limit(sample_rows).drop("_order")
-    fitted = sample.groupBy().applyInArrow(lambda rows: _fit(rows), "model binary").first()
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> bytes:
+    """The network, from documents with ``doc_id`` and ``text`` and labels with ``doc_id`` and
+    ``quality`` (0 or 1). The sample is chosen among the labels, before any text is read, so no
+    more than ``sample_rows`` labelled texts move."""
+    ship_code(docs.sparkSession)
+    sample = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
+    # Its size is bounded by the parameter, so it goes to every task.
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy(F.xxhash64("doc_id", "text"), "quality").limit(sample_rows)
+    fitted = texts.select("text", "quality").groupBy().applyInArrow(lambda rows: _fit(rows), "model binary").first()
     return bytes(fitted["model"]) if fitted else pickle.dumps(Network(WIDTH * BYTES.shape[1]))
 
 

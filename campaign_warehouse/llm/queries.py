@@ -78,7 +78,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, by a model that has never seen a fifth of them."""
     docs, labels = read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = quality_model.fit(docs.join(labels.where(~held_out), "doc_id"))
+    model = quality_model.fit(docs, labels.where(~held_out))
     return quality_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -246,5 +246,22 @@ def test_empty_tables(spark, docs):
     assert language_model.score(none, F.lit(True)).count() == 0
     assert packing.pack(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
     assert mixing.mix(none, labels, {"good": 1.0}, ["doc_id"]).count() == 0
-    model = quality_model.fit(none.join(labels, "doc_id"))
+    model = quality_model.fit(none, labels)
     assert quality_model.score(docs, model).where("score between 0 and 1").count() == docs.count()
+
+
+def test_quality_model_learns_from_labelled_texts_only(spark):
+    from campaign_warehouse.llm import quality_model
+
+    rng = random.Random(9)
+    good = [" ".join(rng.choice(("river", "stone", "house", "green")) for _ in range(rng.randint(20, 200))) + "." for _ in range(200)]
+    poor = ["".join(rng.choice("$#@!%0123456789") for _ in range(rng.randint(100, 900))) for _ in range(200)]
+    texts = [*good, *poor, good[0] * 200, poor[0] * 200]
+    docs = spark.createDataFrame([*enumerate(texts), (500, None)], "doc_id long, text string")
+    # Labels without a document, without a value and given twice do no harm.
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(0, 400, 2)] + [(0, 1), (4, None), (None, 1), (900, 0)],
+                                   "doc_id long, quality int")
+    scores = {r["doc_id"]: r["score"] for r in quality_model.score(docs, quality_model.fit(docs, labels)).collect()}
+    assert len(scores) == 403 and all(0 <= s <= 1 for s in scores.values())
+    unseen = [i for i in (*range(1, 400, 2), 400, 401)]
+    assert sum((scores[i] > 0.5) == (i < 200 or i == 400) for i in unseen) >= 0.97 * len(unseen)
