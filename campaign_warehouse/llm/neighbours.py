@@ -9,7 +9,7 @@ That loses nothing, and a vector that a third of all rows share is one node.
 
 Defined results: vectors that are null, empty, all zeros, or hold a null, NaN or infinite
 component take no part; vectors are only compared with those of their own length; a query
-never finds rows with its own ID; with fewer candidates than asked for, all are returned.
+never finds rows with its own ID; repeated rows, of queries too, count once; with fewer candidates than asked for, all are returned.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ LINKS, BUILD_WIDTH, SEARCH_WIDTH = 16, 64, 96
 class Graph:
     """A layered graph over the rows of a matrix. Layer 0 has 2 x ``LINKS`` neighbours."""
 
-    def __init__(self, vectors: np.ndarray, seed: int = 7):
+    def __init__(self, vectors: np.ndarray, width: int = SEARCH_WIDTH, seed: int = 7):
+        self.width = width
         self.vectors, n = vectors.astype(np.float32), len(vectors)
         self.norms = np.einsum("ij,ij->i", self.vectors, self.vectors)
         level = (-np.log(np.random.default_rng(seed).random(n)) / np.log(LINKS)).astype(int)
@@ -114,13 +115,14 @@ class Graph:
         if level > self.top:
             self.entry, self.top = i, level
 
-    def search(self, query: np.ndarray, k: int) -> list[int]:
+    def search(self, query: np.ndarray) -> list[int]:
+        """The ``width`` nearest nodes found, nearest first."""
         query = query.astype(np.float32)
         norm = float(query @ query)
         near = [(float(self._far(query, norm, np.array([self.entry]))[0]), self.entry)]
         for layer in range(self.top, 0, -1):
             near = self._look(query, norm, near[:1], 1, layer)
-        return [i for _, i in self._look(query, norm, near, max(SEARCH_WIDTH, k), 0)[:k]]
+        return [i for _, i in self._look(query, norm, near, self.width, 0)]
 
 
 def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
@@ -134,11 +136,16 @@ def _answer(k: int):
         if not len(shard) or not len(queries):
             return schema.empty_table()
         own, asked = _matrix(shard.column("embedding"), len(shard)), _matrix(queries.column("embedding"), len(queries))
-        graph, ids = Graph(own), shard.column("ids").to_pylist()
+        # The graph compares in single precision, which only tells vectors apart around their mean.
+        centre = own.mean(0)
+        graph, ids = Graph(own - centre, max(SEARCH_WIDTH, k + 1)), shard.column("ids").to_pylist()
         out = [], [], []
         for query_id, query in zip(queries.column("query_id").to_pylist(), asked):
-            near = graph.search(query, k + 1)
-            for i, d in zip(near, np.sqrt(((own[near] - query) ** 2).sum(1)).tolist()):
+            near = np.array(graph.search(query - centre))
+            far = np.sqrt(((own[near] - query) ** 2).sum(1))
+            # All that are as near as the last one wanted, so that ties are settled by ID.
+            wanted = far <= np.partition(far, min(k, len(far) - 1))[min(k, len(far) - 1)]
+            for i, d in zip(near[wanted].tolist(), far[wanted].tolist()):
                 for column, value in zip(out, (query_id, ids[i], d)):
                     column.append(value)
         return pa.table([pa.array(c, f.type) for c, f in zip(out, schema)], schema=schema)
@@ -166,7 +173,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int
     shards = nodes.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"))
     placed = nodes.join(F.broadcast(shards), "size").select(
         "size", F.pmod(F.xxhash64("ids"), "shards").cast("int").alias("shard"), "ids", "embedding")
-    asked = valid(queries).select(F.col("vec_id").cast("long").alias("query_id"), "embedding", F.size("embedding").alias("size")) \
+    asked = valid(queries).select(F.col("vec_id").cast("long").alias("query_id"), "embedding", F.size("embedding").alias("size")).distinct() \
         .join(F.broadcast(shards), "size").select(
             F.col("size").alias("size"), F.explode(F.expr("sequence(0, shards - 1)")).alias("shard"), "query_id", "embedding")
     found = placed.groupBy("size", "shard").cogroup(asked.groupBy("size", "shard")) \

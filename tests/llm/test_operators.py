@@ -187,6 +187,23 @@ def test_neighbours(spark):
     assert len(got) == 60 and found >= 57
 
 
+def test_neighbours_far_from_zero_with_repeated_rows(spark):
+    from campaign_warehouse.llm import neighbours
+
+    own = 3000 + np.random.default_rng(2).normal(size=(1500, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(own)], "vec_id long, embedding array<double>")
+    queries = table.where("vec_id % 100 = 0")
+    got = neighbours.search(table.union(queries), queries.union(queries), shard_rows=500).collect()
+    found = 0
+    for q in range(0, 1500, 100):
+        answer = sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == q)
+        far = np.sqrt(((own - own[q]) ** 2).sum(1))
+        assert [a[0] for a in answer] == list(range(1, 11)) and len({a[1] for a in answer}) == 10
+        assert all(score == pytest.approx(far[i], rel=1e-12) for _, i, score in answer)
+        found += len({a[1] for a in answer} & {i for i in np.argsort(far) if i != q and far[i] <= np.sort(far)[10]})
+    assert found >= 0.9 * 150
+
+
 def test_language_model_counts(spark, docs):
     from campaign_warehouse.llm import language_model
 
