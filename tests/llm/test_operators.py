@@ -95,6 +95,39 @@ def test_secrets_link_within_a_configuration_block(spark):
     assert secret_scan.mask(near).first()["text"] == f"{'*' * len(host)}\n\nUse {'*' * 20}\n\nwith {'*' * 40}"
 
 
+def test_base_spans_equal_plain_patterns_in_texts_full_of_secrets(spark):
+    from campaign_warehouse.llm import secret_scan
+
+    # Credentials made up for the test: many, side by side, overlapping between kinds, and near misses.
+    rng = random.Random(5)
+    parts = [lambda: "%032x" % rng.getrandbits(128), lambda: "%020x" % rng.getrandbits(80), lambda: "AKIA" + "Q7" * rng.randint(6, 10),
+             lambda: f"PassWord\" = '{'%030x' % rng.getrandbits(120)}", lambda: "token: ab", lambda: "word é𝄞", lambda: "\n\n"]
+    texts = ["".join(rng.choice(parts)() + rng.choice(["", " ", ", "]) for _ in range(n)) for n in (1, 2, 3, 40, 500, 9000)]
+    table = spark.createDataFrame([*enumerate(texts), (6, ""), (7, None)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in secret_scan.find_secrets(table).collect()}
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask(table).collect()}
+    for i, text in enumerate(texts):
+        expected = sorted((m.start(), kind, m.end()) for kind, (pattern, group, least) in enumerate(secret_scan.BASE_KINDS.values())
+                          for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        assert [tuple(s) for s in got[i]["base_spans"]] == expected
+        hidden = list(text)
+        for start, _, end in map(tuple, got[i]["spans"]):
+            hidden[start:end] = "*" * (end - start)
+        assert masked[i] == "".join(hidden)
+    assert got[6]["spans"] == got[7]["spans"] == [] and (masked[6], masked[7]) == ("", None)
+
+
+def test_comments_of_any_number_stay_in_a_configuration_block(spark):
+    from campaign_warehouse.llm import secret_scan
+
+    secret = "aB3/" * 10        # made up for the test
+    notes = "# a note\n\n" * 50
+    texts = [f"id = {KEY}\n{'x = 1' * 60}\n\n{notes}{then}" for then in (f"key = {secret}", f"Prose with {secret}")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["spans"] for r in secret_scan.find_secrets(table).orderBy("doc_id").collect()]
+    assert [len(x) for x in found] == [2, 1]
+
+
 def _check_repeats(docs, texts):
     from campaign_warehouse.llm import repeats
 
