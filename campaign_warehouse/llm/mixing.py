@@ -22,6 +22,7 @@ result. Other columns are passed on, and the columns added replace ones of the s
 
 from __future__ import annotations
 
+import logging
 from math import log
 
 import numpy as np
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 from campaign_warehouse.llm.native import count_chars
 from campaign_warehouse.llm.store import keep
 
+logger = logging.getLogger(__name__)
+
 DOMAINS = {  # what the labels say about the documents of each domain
     "good": "quality = 1 and toxic = 0",
     "poor": "quality = 0 and toxic = 0",
@@ -96,11 +99,13 @@ def _log_scores(table: dict[str, list[int]], total: list[int]) -> Column:
     return F.aggregate(found, start, lambda sums, x: F.zip_with(sums, x, lambda a, b: a + b))
 
 
-def fit_rates(weighed: DataFrame, targets: dict[str, float], steps: int = 12, close: float = 0.002) -> Column:
+def fit_rates(weighed: DataFrame, targets: dict[str, float], steps: int = 40, close: float = 0.002) -> Column:
     """The rate of each row of ``weighed`` (``n_tokens``, ``posteriors``), as an expression.
 
-    ``targets`` are the domains' shares; the whole is as many tokens as the documents have
-    of the domains wanted, so that those keep rates near 1. A step is scaled by how much the
+    ``targets`` are the domains' shares. The whole is the number of tokens for which these
+    shares come closest to what the documents hold, by least squares, so most rates stay near 1
+    and results change smoothly with the targets. Targets still unmet after ``steps`` steps, or
+    out of reach, are logged as a warning. A step is scaled by how much the
     totals of the domains move together when the rates above 0 move, which one sum per pair
     of domains tells, so a few steps do.
     """
@@ -118,7 +123,7 @@ def fit_rates(weighed: DataFrame, targets: dict[str, float], steps: int = 12, cl
     now, together = sums(rate)
     have = np.maximum(now, 1e-9)
     share = np.array([targets.get(d, 0.0) for d in DOMAINS]) / max(sum(targets.values()), 1e-12)
-    whole = min([h / s for h, s in zip(now, share) if s > 0.5] or [now.sum()])
+    whole = float(share @ now) / max(float(share @ share), 1e-12)
     for _ in range(steps):
         # A domain without any text can't be moved.
         off = np.where(now > 0, now - share * whole, 0.0)
@@ -128,6 +133,9 @@ def fit_rates(weighed: DataFrame, targets: dict[str, float], steps: int = 12, cl
         rate = F.aggregate(F.array(*slopes), F.lit(1.0), lambda r, g: F.greatest(
             F.lit(0.0), r - sum((x * F.get(g, F.lit(i)) for i, x in enumerate(p)), F.lit(0.0))))
         now, together = sums(rate)
+    for domain, total, wanted, size in zip(DOMAINS, now, share * whole, have):
+        if abs(total - wanted) >= close * max(size, 1.0):
+            logger.warning("Domain %s has %.0f expected tokens, wanted %.0f", domain, total, wanted)
     return rate
 
 
