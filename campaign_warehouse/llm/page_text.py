@@ -5,20 +5,24 @@ items, paragraphs, table cells) where the next tag implies it. Text is emitted i
 blocks on lines of their own, with an empty line around paragraphs and headings; list items
 behind a dash or their number, indented by depth; table rows with their columns aligned;
 preformatted text as it stands. Scripts, styles, templates, comments and elements hidden by
-attribute or inline style aren't visible and are left out; everything else is kept.
+attribute or inline style aren't visible and are left out; everything else is kept, also labels
+in drawings and visible parts of invisible elements.
 
 Pages are rendered one by one in Arrow batches without a shuffle.
 
-Defined results: a null or empty page gives an empty text; malformed tags are closed where
-the page ends; repeated rows are rendered one by one; other columns are passed on without
+Defined results: a null or empty page gives an empty text; elements left open are closed
+where the page ends, and a tag that the page's end cuts off isn't shown; repeated rows are rendered one by one; other columns are passed on without
 ``html``, and ``text`` replaces a column of that name.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect, bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,16 +30,19 @@ from pyspark.sql import functions as F
 
 from campaign_warehouse.llm.store import ship_code
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.S)
-ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
-MAY_HIDE = re.compile("hidden|style", re.I)
-UNSEEN_STYLES = {("display", "none"), ("visibility", "hidden")}
+# Attributes as HTML reads them: a quote opens a value only right behind the equals sign. A quote
+# that is never closed opens none.
+ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+))?+)?+"""
+# Comments, tags, other markup, tags that the page's end cuts off, text. Nothing is read twice.
+TOKEN = re.compile(rf"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([A-Za-z][^\s/>]*+)((?:[\s/]++|{re.sub(r"[(](?=[^?])", "(?:", ATTRIBUTE)})*+)>|<[!?/][^>]*+>?|<[A-Za-z].*+|([^<]++|<)""", re.S)
+ATTRIBUTES = re.compile(ATTRIBUTE)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
-UNSEEN = {"head", "script", "style", "title", "noscript", "template", "iframe", "svg", "object", "datalist"}
+UNSEEN = {"head", "script", "style", "title", "noscript", "template", "iframe", "object", "datalist",
+          "defs", "desc", "metadata", "symbol", "clippath", "mask", "pattern", "marker"}
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
-          "figure", "footer", "form", "header", "html", "legend", "main", "nav", "section", "summary", "tr", "table", "ul", "ol", "li"}
+          "figure", "footer", "form", "header", "html", "legend", "main", "nav", "section", "summary", "text", "tr", "table", "ul", "ol", "li"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "ul", "ol", "dl"}
 # A tag that begins closes these open elements, unless one of the second set lies between.
 IMPLIED = {
@@ -44,90 +51,126 @@ IMPLIED = {
     "thead": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
-CLOSES_P = BLOCKS | SPACED | {"hr"}
+CLOSES_P = (BLOCKS | SPACED | {"hr"}) - {"text"}
+# End tags of other elements don't reach out of these.
+CELLS = {"td", "th", "caption"}
+TABLE_PARTS = CELLS | {"table", "thead", "tbody", "tfoot", "tr"}
+DRAWINGS = {"svg", "math"}
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "children")
+    """An element: ``hidden`` with all it holds, or ``unseen`` but for parts made visible again."""
 
-    def __init__(self, tag: str, hidden: bool = False):
-        self.tag, self.hidden, self.children = tag, hidden, []
+    __slots__ = ("tag", "hidden", "unseen", "columns", "rows", "children")
 
-
-def is_hidden(attributes: str) -> bool:
-    """Whether a tag's attributes hide its element: by ``hidden`` or by inline style.
-
-    Of attributes with one name the first counts, of style declarations the last.
-    """
-    if not MAY_HIDE.search(attributes):
-        return False
-    values = {}
-    for name, *value in ATTRIBUTE.findall(attributes):
-        values.setdefault(name.lower(), "".join(value))
+    def __init__(self, tag: str, attributes: str = "", unseen: bool = False):
+        self.tag, self.hidden, self.unseen, self.columns, self.rows, self.children = tag, False, unseen, 1, 1, []
+        if not attributes:
+            return
+        values = {}
+        for name, *value in ATTRIBUTES.findall(attributes):      # of equal names the first counts
+            values.setdefault(name.lower(), unescape("".join(value)))
+        styles = read_styles(values.get("style", ""))
+        self.hidden = styles.get("display") == "none" or "hidden" in values and "display" not in styles
+        if styles.get("visibility") in ("hidden", "collapse", "visible"):
+            self.unseen = styles["visibility"] != "visible"
+        if tag in ("td", "th"):
+            self.columns = _span(values.get("colspan"), 1000)
+            self.rows = _span(values.get("rowspan"), 65534)
+
+
+def _span(value: str | None, most: int) -> int:
+    """A cell's extent; HTML itself sets the upper bounds."""
+    digits = re.match(r"\s*\+?([0-9]{1,9})", value or "")
+    return min(max(int(digits[1]), 1), most) if digits else 1
+
+
+def read_styles(style: str) -> dict[str, str]:
+    """Inline style declarations; the last of a name counts, or the last important one."""
     styles = {}
-    for declaration in re.sub(r"/\*.*?\*/", "", unescape(values.get("style", "")), flags=re.S).lower().split(";"):
+    for declaration in re.sub(r"/\*.*?(?:\*/|\Z)", "", style, flags=re.S).lower().split(";"):
         name, _, value = declaration.partition(":")
         value, important, _ = value.partition("!")
         if important or not styles.get(name.strip(), ("", ""))[1]:
             styles[name.strip()] = value.strip(), important
-    return "hidden" in values or any(styles.get(name, ("",))[0] == value for name, value in UNSEEN_STYLES)
+    return {name: value for name, (value, _) in styles.items()}
+
+
+class OpenElements:
+    """The elements that are open, and where each tag stands among them."""
+
+    def __init__(self, root: Element):
+        self.stack, self.places = [root], defaultdict(list)
+
+    def push(self, element: Element) -> None:
+        self.places[element.tag].append(len(self.stack))
+        self.stack.append(element)
+
+    def cut(self, place: int) -> None:
+        while len(self.stack) > place:
+            self.places[self.stack.pop().tag].pop()
+
+    def last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of these tags, or 0."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def end(self, tag: str) -> None:
+        """An end tag closes the innermost element of its name, but none around a table cell."""
+        place = self.last([tag])
+        if place > (0 if tag in TABLE_PARTS and tag not in CELLS else self.last(CELLS - {tag})):
+            self.cut(place)
+
+    def imply(self, tags: set[str], within: set[str]) -> None:
+        """Close the outermost element of these tags that lies inside the last one of ``within``."""
+        border = self.last(within)
+        inside = [self.places[t][i] for t in tags if (i := bisect(self.places[t], border)) < len(self.places[t])]
+        if inside:
+            self.cut(min(inside))
 
 
 def build_tree(html: str) -> Element:
     root = Element("html")
-    open_, at = [root], 0
-
-    def close(tags: set[str], within: set[str]) -> None:
-        """Close the outermost open element of these tags, up to one of ``within``."""
-        outer = None
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i].tag in within:
-                break
-            if open_[i].tag in tags:
-                outer = i
-        if outer:
-            del open_[outer:]
-
+    open_, at = OpenElements(root), 0
     while match := TOKEN.match(html, at):
         at = match.end()
         slash, name, attributes, text = match.groups()
+        name = name and name.lower()
         # The first thing that can't stand in a head ends it.
-        if open_[-1].tag == "head" and (text.strip() if text else name and not slash and name.lower() not in IN_HEAD):
-            open_.pop()
+        if open_.stack[-1].tag == "head" and (text.strip() if text else name and not slash and name not in IN_HEAD):
+            open_.cut(len(open_.stack) - 1)
+        parent = open_.stack[-1]
         if text is not None:
-            open_[-1].children.append(unescape(text))
+            if not parent.unseen:
+                parent.children.append(unescape(text))
         elif name is None:
             continue
         elif slash:
-            name = name.lower()
             if name == "br":
-                open_[-1].children.append(Element("br"))
+                parent.children.append(Element("br"))
             else:
-                close({name}, set()) if name not in ("div", "span", "ul", "ol", "table", "li", "td", "tr", "b", "i", "a") else _close_last(open_, name)
+                open_.end(name)
         else:
-            name = name.lower()
             if name in IMPLIED:
-                close(*IMPLIED[name])
+                open_.imply(*IMPLIED[name])
             elif name in CLOSES_P:
-                close({"p"}, {"table", "td", "th", "li", "div", "button"})
-            element = Element(name, is_hidden(attributes))
-            open_[-1].children.append(element)
+                open_.imply({"p"}, {"table", "td", "th", "li", "div", "button"})
+            parent = open_.stack[-1]
+            element = Element(name, attributes, parent.unseen)
+            parent.children.append(element)
+            # Only drawings have elements that a slash closes at once.
+            if attributes.endswith("/") and (name in DRAWINGS or open_.last(DRAWINGS)):
+                continue
             if name in RAW:
-                end = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
-                element.children.append(html[at:end.start() if end else len(html)])
+                end = re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.I).search(html, at)
+                inner = html[at:end.start() if end else len(html)]
+                if not element.unseen:
+                    element.children.append(unescape(inner) if name == "textarea" else inner)
                 at = end.end() if end else len(html)
-            elif name not in VOID and not attributes.endswith("/"):
-                open_.append(element)
+            elif name not in VOID:
+                open_.push(element)
     return root
 
 
-def _close_last(open_: list[Element], name: str) -> None:
-    for i in range(len(open_) - 1, 0, -1):
-        if open_[i].tag == name:
-            del open_[i:]
-            return
-
-
 class Page:
     """Lines of text under construction."""
 
@@ -200,12 +243,15 @@ def _list(root: Element) -> list[str]:
             number += 1
             mark = f"{number}. " if root.tag == "ol" else "- "
             own = [x for x in render_element(child) if x]
+            if child.unseen and not own:
+                continue
             lines += [(mark if i == 0 else " " * len(mark)) + x for i, x in enumerate(own or [""])]
     return lines
 
 
 def _table(root: Element) -> list[str]:
     rows, other, todo = [], [], list(reversed(root.children))
+    taken = {}      # columns that cells of earlier rows reach into, and for how many more rows
     while todo:
         node = todo.pop()
         if isinstance(node, str):
@@ -213,16 +259,46 @@ def _table(root: Element) -> list[str]:
         elif node.hidden or node.tag in UNSEEN:
             continue
         elif node.tag == "tr":
-            cells = [c for c in node.children if isinstance(c, Element) and c.tag in ("td", "th")]
+            row, column, below = [], 0, {}
             loose = Element("div")
-            loose.children = [c for c in node.children if c not in cells]
-            rows.append([" ".join(filter(None, render_element(c))) for c in cells if not c.hidden] + render_element(loose))
+            for cell in node.children:
+                if isinstance(cell, str) or cell.tag not in ("td", "th"):
+                    loose.children.append(cell)
+                elif not cell.hidden:
+                    while column in taken:
+                        column += 1
+                    row.append((column, column + cell.columns, " ".join(filter(None, render_element(cell)))))
+                    if cell.rows > 1:
+                        below |= dict.fromkeys(range(column, column + cell.columns), cell.rows - 1)
+                    column += cell.columns
+            row += [(column + i, column + i + 1, line) for i, line in enumerate(render_element(loose))]
+            taken = {c: n - 1 for c, n in taken.items() if n > 1} | below
+            rows.append(row)
         elif node.tag in ("thead", "tbody", "tfoot"):
             todo += reversed(node.children)
         else:
             other += render_element(node)
-    width = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
-    return other + ["  ".join(c.ljust(w) for c, w in zip(row, width)).rstrip() for row in rows if any(row)]
+    return other + _align([row for row in rows if any(text for _, _, text in row)])
+
+
+def _align(rows: list[list[tuple[int, int, str]]]) -> list[str]:
+    """Lines with the cells (first column, end, text) of all rows below each other."""
+    starts = sorted({start for row in rows for start, _, _ in row})
+    width = [0] * len(starts)
+    placed = [[(bisect_left(starts, start), bisect_left(starts, end), text) for start, end, text in row] for row in rows]
+    for first, end, text in sorted((cell for row in placed for cell in row), key=lambda cell: cell[1] - cell[0]):
+        # What a wide cell needs beyond its columns goes to the last of them.
+        width[end - 1] += max(0, len(text) - sum(width[first:end]) - 2 * (end - first - 1))
+    left = [0, *accumulate(w + 2 for w in width)]
+    lines = []
+    for row in placed:
+        line, at = [], 0
+        for first, _, text in row:
+            if text:
+                line += [" " * (left[first] - at), text]
+                at = left[first] + len(text)
+        lines.append("".join(line))
+    return lines
 
 
 def _pre(root: Element) -> list[str]:

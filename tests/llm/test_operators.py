@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -277,6 +278,59 @@ def test_page_text_without_end_of_head():
     assert page_to_text("<head><style>p {}</style>Plain <b>text</b>") == "Plain text"
 
 
+def test_page_text_reads_broken_markup_as_browsers_do():
+    from campaign_warehouse.llm.page_text import page_to_text
+
+    for html, text in {
+        "<p title=it's>one</p><p>don't</p><p>x</p>": "one\n\ndon't\n\nx",
+        '<p class="a"">one</p><p class="b">two</p>': "one\n\ntwo",
+        '<svg><title>no</title><text x="1">label</text><path/></svg>after': "label\nafter",
+        '<div style="visibility:hidden">no<b style="visibility:visible">yes</b></div>': "yes",
+        "<article hidden><article>a</article> secret</article>ok": "ok",
+        "<section><table><tr><td>a</section>b</td><td>c</td></tr></table>": "ab  c",
+        "<p>shown</p><a href='cut off": "shown",
+    }.items():
+        assert page_to_text(html) == text, html
+
+
+def test_page_text_aligns_cells_that_span_columns_and_rows():
+    from campaign_warehouse.llm.page_text import page_to_text
+
+    rows = ["<td>a<td>b<td>c", "<td colspan=2>wide<td>z", "<td rowspan=2>r<td>1<td>2", "<td>3"]
+    assert page_to_text(f"<table><tr>{'<tr>'.join(rows)}</table>").split("\n") == ["a  b  c", "wide  z", "r  1  2", "   3"]
+
+
+@pytest.mark.parametrize("part", ['<a "', "<b></i>", "<!", "<script></script ", "<a x='"])
+def test_page_text_takes_time_in_proportion_to_broken_markup(part):
+    from campaign_warehouse.llm.page_text import page_to_text
+
+    start = time.process_time()
+    page_to_text(part * 100_000)
+    assert time.process_time() - start < 20     # minutes, if each part read all that follow
+
+
+def test_mixing_meets_targets_without_a_jump(spark):
+    from campaign_warehouse.llm import mixing
+
+    rows = [(10 + i % 7, [0.9, 0.05, 0.05] if i % 3 else [0.1, 0.8, 0.1]) for i in range(600)] + [(5, [0.0, 0.1, 0.9])] * 60
+    weighed = spark.createDataFrame(rows, "n_tokens long, posteriors array<double>").cache()
+    wholes = []
+    for good in (0.48, 0.50, 0.52):
+        rate = mixing.fit_rates(weighed, {"good": good, "poor": 0.9 - good, "toxic": 0.1})
+        totals = weighed.withColumn("rate", rate).agg(*[F.sum(F.col("n_tokens") * F.col("rate") * F.get("posteriors", F.lit(i))) for i in range(3)]).first()
+        wholes.append(sum(totals))
+        assert totals[0] / sum(totals) == pytest.approx(good, abs=0.01) and totals[2] / sum(totals) == pytest.approx(0.1, abs=0.01)
+    assert max(wholes) < 1.05 * min(wholes)
+
+
+def test_mixing_reports_unmet_targets(spark, caplog):
+    from campaign_warehouse.llm import mixing
+
+    weighed = spark.createDataFrame([(10, [1.0, 0.0, 0.0])], "n_tokens long, posteriors array<double>")
+    mixing.fit_rates(weighed, {"good": 0.5, "toxic": 0.5})
+    assert "toxic" in caplog.text
+
+
 def test_mixing_keeps_good_documents(spark):
     from campaign_warehouse.llm import mixing
 
