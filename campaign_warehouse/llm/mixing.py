@@ -15,7 +15,8 @@ rate again, so neither source sizes nor the number of steps matter to any task.
 
 Defined results: a null or empty text has no tokens, the domains' prior shares as
 posteriors, and a rate like any other; repeated rows are weighed one by one; without any
-labelled documents every document is wholly of the first domain; a domain that no text
+labelled documents every document is wholly of the first domain; no text belongs to a domain
+without labelled documents; a domain that no text
 belongs to can't be raised, so its target stays unmet; an empty table gives an empty
 result. Other columns are passed on, and the columns added replace ones of the same name.
 """
@@ -88,7 +89,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 def _log_scores(table: dict[str, list[int]], total: list[int]) -> Column:
     """Naive Bayes over the presence of some words, given in how many documents each stood."""
     chance = {w: [(c + 0.5) / (n + 1) for c, n in zip(counts, total)] for w, counts in table.items()}
-    start = F.array(*[F.lit(log(max(n, 1e-9) / sum(total)) + sum(log(1 - p[i]) for p in chance.values()))
+    # Nothing is known of a domain without labelled documents, so no text belongs to it.
+    start = F.array(*[F.lit(log(n / sum(total)) + sum(log(1 - p[i]) for p in chance.values()) if n else -1e9)
                       for i, n in enumerate(total)])
     if not table:
         return start

@@ -164,7 +164,10 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
         hidden = F.zip_with(F.split(piece, ""), F.split(stars, ""), lambda c, s: F.when(s == "*", s).otherwise(c))
         return F.when(stars.contains("*"), F.array_join(hidden, "")).otherwise(piece)
 
-    body = F.col(f"`{text}`")
+    # Under names of their own, columns can't be replaced by those of the search.
+    plain = docs.toDF(*[f"_column_{i}" for i in range(len(docs.columns))])
+    column = plain.columns[docs.columns.index(text)]
+    body = F.col(column)
     masked = F.array_join(F.zip_with(cut(body), cut(_stars(F.col("spans"), F.length(body))), lay), "")
-    return find_secrets(docs, text).withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(body)) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    return find_secrets(plain, column).withColumn(column, F.when(F.size("spans") > 0, masked).otherwise(body)) \
+        .select(*plain.columns).toDF(*docs.columns)
