@@ -58,3 +58,11 @@ def test_checking_rows_compiles(spark, folder, capsys):
     valid = prepare.valid_rows(prepare.parse_fields(spark.read.parquet(f"{folder}/delivery_rows.parquet"))).select("line_no")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", _plan(valid, capsys, "codegen"))]
     assert sizes and max(sizes) < 8000
+
+
+def test_last_row_of_a_creative_needs_no_sort(spark, folder, capsys):
+    valid = prepare.valid_rows(prepare.parse_fields(spark.read.parquet(f"{folder}/delivery_rows.parquet")))
+    daily = facts.creative_daily(valid)
+    assert "Sort" not in _plan(daily, capsys)
+    got = {(r["source_file"], r["external_creative_id"]): (r["last_line_no"], r[COUNTERS[0]]) for r in daily.collect()}
+    assert got == {(FIRST, 100): (3, 5), (FIRST, 200): (5, 4), (FIRST, 300): (6, 1), (SECOND, 200): (2, 4), (SECOND, 300): (3, 2)}
