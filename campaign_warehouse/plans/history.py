@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from campaign_warehouse.operators import checks
 from campaign_warehouse.plans.feed import Feed
+from campaign_warehouse.operators.facts import of_last_row
 from campaign_warehouse.plans.warehouse import Warehouse, written
 from campaign_warehouse.schema import CAMPAIGN, COUNTERS, LEVELS, ORDER
 from campaign_warehouse.session import scratch_path
@@ -21,10 +22,9 @@ def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     moment, take the rows with ``known_from`` at or before it and ``known_to`` after it or null."""
     feed = Feed(spark, data_dir)
     figures = ["external_campaign_id", *COUNTERS]
-    reported = feed.valid.groupBy("source_file", "external_creative_id", "log_date").agg(
-        F.max(F.struct("line_no", *figures)).alias("last"))
+    reported = feed.valid.groupBy("source_file", "external_creative_id", "log_date").agg(*of_last_row(*figures))
     arrived = reported.join(feed.dated_files.select(F.col("file_name").alias("source_file"), "modified_at"), "source_file") \
-        .withColumn("figures", F.struct(*[f"last.{c}" for c in figures]))
+        .withColumn("figures", F.struct(*figures)).drop(*figures)
     in_order = Window.partitionBy("external_creative_id", "log_date").orderBy("modified_at", "source_file")
     changes = arrived.withColumn("_before", F.lag("figures").over(in_order)).where(~F.col("figures").eqNullSafe(F.col("_before")))
     return changes.select(

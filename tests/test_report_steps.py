@@ -66,3 +66,10 @@ def test_last_row_of_a_creative_needs_no_sort(spark, folder, capsys):
     assert "Sort" not in _plan(daily, capsys)
     got = {(r["source_file"], r["external_creative_id"]): (r["last_line_no"], r[COUNTERS[0]]) for r in daily.collect()}
     assert got == {(FIRST, 100): (3, 5), (FIRST, 200): (5, 4), (FIRST, 300): (6, 1), (SECOND, 200): (2, 4), (SECOND, 300): (3, 2)}
+
+
+def test_revisions_take_the_last_row_without_sorting_all(spark, folder, capsys):
+    found = history.delivery_revisions(spark, folder)
+    assert "SortAggregate" not in _plan(found, capsys)
+    assert sorted((r["external_creative_id"], r["revision"], r[COUNTERS[0]]) for r in found.collect()) == [
+        (100, 1, 5), (200, 1, 4), (300, 1, 1), (300, 2, 2)]
