@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from campaign_warehouse.functions.parsing import epoch_day
 from campaign_warehouse.operators import checks
-from campaign_warehouse.plans.feed import Feed
 from campaign_warehouse.operators.facts import of_last_row
+from campaign_warehouse.plans.feed import Feed
 from campaign_warehouse.plans.warehouse import Warehouse, written
 from campaign_warehouse.schema import CAMPAIGN, COUNTERS, LEVELS, ORDER
 from campaign_warehouse.session import scratch_path
@@ -37,13 +38,15 @@ def entity_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     name the warehouse stores. A day's name is that of its last row in order of arrival."""
     feed = Feed(spark, data_dir)
     names = {"campaign": "campaign_name", "order": "order_name", "creative": "creative_name"}
-    rows = feed.valid.join(feed.dated_files.select(F.col("file_name").alias("source_file"), "modified_at"), "source_file")
-    named = rows.select("modified_at", "source_file", "line_no", F.date_add(
-        F.lit("1970-01-01").cast("date"), F.floor(F.col("log_date") / 86400).cast("int")).alias("day"),
-        F.inline(F.array(*[F.struct(F.lit(lv.name).alias("level"), F.col(lv.external).alias("external_id"),
-                                    F.col(names[lv.name]).alias("name")) for lv in LEVELS]))).where("name is not null")
-    daily = named.groupBy("level", "external_id", "day").agg(
-        F.max(F.struct("modified_at", "source_file", "line_no", "name")).getField("name").alias("name"))
+    # A file's place in order of arrival stands for its time and name, which keeps the rows short.
+    arrivals = feed.dated_files.select(F.col("file_name").alias("source_file"), F.row_number().over(
+        Window.orderBy("modified_at", "file_name")).alias("arrival"))
+    rows = feed.valid.join(F.broadcast(arrivals), "source_file")
+    # Each level is summed up by itself, so that no task sorts the rows of all three at once.
+    daily = reduce(DataFrame.unionByName, [
+        rows.where(F.col(names[lv.name]).isNotNull()).groupBy(F.col(lv.external).alias("external_id"), epoch_day("log_date").alias("day")).agg(
+            F.max(F.struct("arrival", "line_no", F.col(names[lv.name]).alias("name"))).getField("name").alias("name"))
+        .select(F.lit(lv.name).alias("level"), "external_id", "day", "name") for lv in LEVELS])
     entity = Window.partitionBy("level", "external_id")
     by_day = entity.orderBy("day")
     starts = daily.select("*", F.lag("name").over(by_day).alias("_name"), F.lag("day").over(by_day).alias("_day"),

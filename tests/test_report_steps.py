@@ -73,3 +73,11 @@ def test_revisions_take_the_last_row_without_sorting_all(spark, folder, capsys):
     assert "SortAggregate" not in _plan(found, capsys)
     assert sorted((r["external_creative_id"], r["revision"], r[COUNTERS[0]]) for r in found.collect()) == [
         (100, 1, 5), (200, 1, 4), (300, 1, 1), (300, 2, 2)]
+
+
+def test_names_are_summed_up_level_by_level(spark, folder, capsys):
+    found = history.entity_name_history(spark, folder)
+    assert "Generate" not in _plan(found, capsys, "simple")
+    assert {(r["level"], r["external_id"]): r["name"] for r in found.collect()} == {
+        ("campaign", 1): "Campaign", ("order", 10): "Order", ("order", 20): "Order",
+        ("creative", 100): "First", ("creative", 200): "New", ("creative", 300): "Third"}
