@@ -230,8 +230,9 @@ def entity_parent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for level, own, parent in (("order", "external_order_id", "external_campaign_id"),
                                ("creative", "external_creative_id", "external_order_id")):
-        reported = valid.groupBy(F.col(own).alias("external_id")).agg(
-            F.collect_set(parent).alias("seen"), F.count(F.lit(1)).alias("rows"))
+        # Counting each parent first leaves few rows to build lists from.
+        pairs = valid.groupBy(F.col(own).alias("external_id"), parent).agg(F.count(F.lit(1)).alias("n"))
+        reported = pairs.groupBy("external_id").agg(F.collect_list(parent).alias("seen"), F.sum("n").alias("rows"))
         merged = reported.join(stored[level], "external_id", "left").select(
             F.lit(level).alias("level"), "external_id",
             F.array_sort(F.array_distinct(F.concat(

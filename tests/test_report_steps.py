@@ -75,6 +75,12 @@ def test_revisions_take_the_last_row_without_sorting_all(spark, folder, capsys):
         (100, 1, 5), (200, 1, 4), (300, 1, 1), (300, 2, 2)]
 
 
+def test_parents_are_counted_before_lists_are_built(spark, folder, capsys):
+    found = diagnostics.entity_parent_conflicts(spark, folder)
+    assert "collect_set" not in _plan(found, capsys)
+    assert [(r["level"], r["external_id"], r["parents"], r["rows"]) for r in found.collect()] == [("creative", 200, [10, 20], 3)]
+
+
 def test_names_are_summed_up_level_by_level(spark, folder, capsys):
     found = history.entity_name_history(spark, folder)
     assert "Generate" not in _plan(found, capsys, "simple")
