@@ -23,6 +23,11 @@ def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
 
+def _digest():
+    """SHA-256 of a report row's texts. As JSON, they can't run into each other, and null isn't ''."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
+
+
 def approx_distinct_creatives(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
     """Distinct creatives per advertiser text and UTC day, over valid kept rows of eligible files.
 
@@ -58,9 +63,11 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = prepare.with_problems(feed.parsed)
     rows = feed.eligible_rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     # A kept row is repeated when an earlier line of the same file has the same texts.
-    same = parsed.groupBy("source_file", *RAW_COLUMNS, "line_no").agg(F.count(F.lit(1)).alias("n"))
-    repeated = same.groupBy("source_file", *RAW_COLUMNS).agg(
-        F.sum("n").alias("total"), F.min(F.struct("line_no", "n")).getField("n").alias("at_first")
+    # Only digests of the texts are shuffled, once for both steps.
+    same = parsed.select("source_file", _digest().alias("texts"), "line_no").repartition("source_file", "texts") \
+        .groupBy("source_file", "texts", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    repeated = same.groupBy("source_file", "texts").agg(
+        F.sum("n").alias("total"), F.min_by("n", "line_no").alias("at_first")
     ).groupBy("source_file").agg(F.sum(F.col("total") - F.col("at_first")).alias("repeated_rows"))
     named = files.select(F.col("file_name").alias("source_file"), "name_date")
     kept = parsed.join(named, "source_file").groupBy("source_file").agg(

@@ -75,6 +75,13 @@ def test_revisions_take_the_last_row_without_sorting_all(spark, folder, capsys):
         (100, 1, 5), (200, 1, 4), (300, 1, 1), (300, 2, 2)]
 
 
+def test_repeated_rows_are_told_apart_by_short_digests(spark, folder, capsys):
+    report = diagnostics.file_quality_report(spark, folder)
+    shuffled = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(report, capsys, "simple"))
+    assert not any("creative_name" in keys for keys in shuffled)
+    assert {r["source_file"]: r["repeated_rows"] for r in report.collect()} == {FIRST: 1, SECOND: 0}
+
+
 def test_parents_are_counted_before_lists_are_built(spark, folder, capsys):
     found = diagnostics.entity_parent_conflicts(spark, folder)
     assert "collect_set" not in _plan(found, capsys)
