@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaign_warehouse.functions.parsing import epoch_day, parse_integer, parse_log_date
@@ -91,16 +91,18 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creatives reported two or more times for one day within one file."""
-    valid = Feed(spark, data_dir).valid
+    keys = ["source_file", "external_creative_id", "log_date"]
+    rows = Feed(spark, data_dir).valid.select(*keys, "line_no", "impression_count", _digest().alias("texts"))
+    # Most creatives have one row; lists are only built for the others.
+    repeated = rows.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where("_rows >= 2")
     return (
-        valid.groupBy("source_file", "external_creative_id", "log_date")
+        repeated.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            (F.size(F.collect_set(F.struct(*RAW_COLUMNS))) == 1).alias("exact_copies"),
+            (F.min("texts") == F.max("texts")).alias("exact_copies"),
             F.array_sort(F.collect_list("line_no")).alias("line_nos"),
             F.max(F.struct("line_no", "impression_count")).getField("impression_count").alias("kept_impressions"),
         )
-        .filter(F.col("copies") >= 2)
     )
 
 

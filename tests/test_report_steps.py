@@ -82,6 +82,13 @@ def test_repeated_rows_are_told_apart_by_short_digests(spark, folder, capsys):
     assert {r["source_file"]: r["repeated_rows"] for r in report.collect()} == {FIRST: 1, SECOND: 0}
 
 
+def test_lists_are_only_built_for_repeated_creatives(spark, folder, capsys):
+    found = diagnostics.duplicate_report_rows(spark, folder)
+    assert "collect_set" not in _plan(found, capsys)
+    assert sorted((r["external_creative_id"], r["copies"], r["exact_copies"], r["line_nos"], r["kept_impressions"]) for r in found.collect()) == [
+        (100, 2, True, [2, 3], 5), (200, 2, False, [4, 5], 4)]
+
+
 def test_parents_are_counted_before_lists_are_built(spark, folder, capsys):
     found = diagnostics.entity_parent_conflicts(spark, folder)
     assert "collect_set" not in _plan(found, capsys)
