@@ -48,8 +48,8 @@ class StoredFeed(Feed):
         rows = delivery_rows.join(report_files.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
         placed = rows.select(*REPORT_ROW_COLUMNS, _day("source_file").alias("name_date"),
                              F.sha2("source_file", 256).alias("file"))
-        # A file's rows stay in few tasks, and a very large file is split.
-        placed.repartitionByRange("name_date", "file", "line_no").write.mode("overwrite") \
+        # Rows come file by file, so each task writes to few folders without a shuffle before.
+        placed.write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("name_date", "file").parquet(self._rows_path)
         report_files.write.mode("append").parquet(f"{self.data_dir.rstrip('/')}/report_files.parquet")
 
