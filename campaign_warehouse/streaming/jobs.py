@@ -103,6 +103,8 @@ def stream_campaign_day_totals(spark: SparkSession, rows_landing: str, report_fi
 def file_verdicts(files: DataFrame, delivery_rows: DataFrame, advertiser_list: DataFrame) -> DataFrame:
     """Header, value and entity-count checks of eligible files, without loading them."""
     eligible = files.filter(is_dated_csv("file_name"))
+    # The names stand in the filter itself, so rows of other files are passed over before they are parsed.
+    delivery_rows = delivery_rows.where(F.col("source_file").isin([r["file_name"] for r in eligible.select("file_name").collect()]))
     headers = checks.validate_report_headers(eligible).select(
         F.col("file_name").alias("source_file"), "header_ok")
     rows = prepare.eligible_rows(delivery_rows, eligible)

@@ -7,10 +7,13 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from campaign_warehouse.operators import facts, prepare
 from campaign_warehouse.plans import diagnostics, history
+from campaign_warehouse.plans.feed import Feed
 from campaign_warehouse.schema import COUNTERS, REQUIRED_HEADERS
+from campaign_warehouse.streaming import jobs
 from campaign_warehouse.streaming.jobs import ROWS_SCHEMA
 
 FIRST, SECOND = "Report_2016-05-01.csv", "Report_2016-05-01_v2.csv"
@@ -101,3 +104,11 @@ def test_names_are_summed_up_level_by_level(spark, folder, capsys):
     assert {(r["level"], r["external_id"]): r["name"] for r in found.collect()} == {
         ("campaign", 1): "Campaign", ("order", 10): "Order", ("order", 20): "Order",
         ("creative", 100): "First", ("creative", 200): "New", ("creative", 300): "Third"}
+
+
+def test_verdicts_of_landed_files_pass_over_other_files(spark, folder, capsys):
+    feed = Feed(spark, folder)
+    found = jobs.file_verdicts(feed.report_files.where(F.col("file_name") == SECOND), feed.delivery_rows, feed.advertiser_list)
+    assert [tuple(r)[:1] + tuple(r)[2:] for r in found.collect()] == [(SECOND, True, 0, False, "bad_counts")]
+    scans = [line for line in _plan(found, capsys).splitlines() if line.startswith("PushedFilters") and "source_file" in line]
+    assert scans and all(f"EqualTo(source_file,{SECOND})" in line for line in scans)
