@@ -74,10 +74,13 @@ def stream_campaign_day_totals(spark: SparkSession, rows_landing: str, report_fi
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keys = ["external_campaign_id", "log_date", "source_file"]
-        days = [r["log_date"] for r in batch.select("log_date").distinct().collect()]
+        staging = f"{checkpoint.rstrip('/')}/merge/{batch_id}-{uuid.uuid4().hex}"
+        # Each use of a micro-batch reads its rows and updates the sums anew, so it is used once.
+        batch.select(*keys, *COUNTERS).write.parquet(f"{staging}/updates")
+        updates = spark.read.schema(batch.select(*keys, *COUNTERS).schema).parquet(f"{staging}/updates")
+        days = [r["log_date"] for r in updates.select("log_date").distinct().collect()]
         if not days:
             return
-        updates = batch.select(*keys, *COUNTERS)
         try:
             current = spark.read.parquet(sink).filter(F.col("log_date").isin(days)).select(*keys, *COUNTERS)
             merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
@@ -85,9 +88,8 @@ def stream_campaign_day_totals(spark: SparkSession, rows_landing: str, report_fi
             merged = updates
         # The touched days are staged first: a partition cannot be read and overwritten
         # by the same job.
-        staging = f"{checkpoint.rstrip('/')}/merge/{batch_id}-{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
-        (spark.read.parquet(staging).repartitionByRange("log_date", "external_campaign_id").write.mode("overwrite")
+        merged.write.parquet(f"{staging}/days")
+        (spark.read.parquet(f"{staging}/days").repartitionByRange("log_date", "external_campaign_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(sink))
 
     q = (running.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -112,3 +112,13 @@ def test_verdicts_of_landed_files_pass_over_other_files(spark, folder, capsys):
     assert [tuple(r)[:1] + tuple(r)[2:] for r in found.collect()] == [(SECOND, True, 0, False, "bad_counts")]
     scans = [line for line in _plan(found, capsys).splitlines() if line.startswith("PushedFilters") and "source_file" in line]
     assert scans and all(f"EqualTo(source_file,{SECOND})" in line for line in scans)
+
+
+def test_running_totals_read_landed_rows_once(spark, folder, tmp_path, monkeypatch):
+    feed, read = Feed(spark, folder), []
+    monkeypatch.setattr(jobs, "_run", lambda query: (query.awaitTermination(), read.extend(p["numInputRows"] for p in query.recentProgress)))
+    landing = str(tmp_path / "landing")
+    feed.delivery_rows.coalesce(1).write.parquet(landing)
+    found = jobs.stream_campaign_day_totals(spark, landing, feed.report_files, feed.advertiser_list, str(tmp_path / "sink"), str(tmp_path / "stream"))
+    assert [(r["external_campaign_id"], r["impression_count"], r["files"]) for r in found.collect()] == [(1, 24, 2)]
+    assert sum(read) == len(ROWS)
