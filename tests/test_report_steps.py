@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from campaign_warehouse.operators import facts, prepare
 from campaign_warehouse.plans import diagnostics, history
 from campaign_warehouse.plans.feed import Feed
+from campaign_warehouse.plans.load import LoadRun
+from campaign_warehouse.plans.warehouse import Warehouse
 from campaign_warehouse.schema import COUNTERS, REQUIRED_HEADERS
 from campaign_warehouse.streaming import jobs
 from campaign_warehouse.streaming.jobs import ROWS_SCHEMA
@@ -122,3 +124,18 @@ def test_running_totals_read_landed_rows_once(spark, folder, tmp_path, monkeypat
     found = jobs.stream_campaign_day_totals(spark, landing, feed.report_files, feed.advertiser_list, str(tmp_path / "sink"), str(tmp_path / "stream"))
     assert [(r["external_campaign_id"], r["impression_count"], r["files"]) for r in found.collect()] == [(1, 24, 2)]
     assert sum(read) == len(ROWS)
+
+
+def test_a_stop_between_files_keeps_earlier_verdicts(spark, folder, tmp_path, monkeypatch):
+    prepare_files = LoadRun._prepare
+
+    def stopping(self, files):
+        if SECOND in files:
+            raise InterruptedError
+        return prepare_files(self, files)
+
+    monkeypatch.setattr(LoadRun, "_prepare", stopping)
+    run = LoadRun(spark, Feed(spark, folder), Warehouse(spark, str(tmp_path / "warehouse")), [FIRST, SECOND], "stopped")
+    with pytest.raises(InterruptedError):
+        run.run(batched=False)
+    assert {name: v["status"] for name, v in run.logged().items()} == {FIRST: "rejected_counts"}
