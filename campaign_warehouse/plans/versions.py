@@ -79,7 +79,15 @@ def _steps(warehouse: Warehouse, change: dict, name: str) -> DataFrame:
         rows = warehouse.spark.read.schema(fields).option("basePath", path).parquet(*new_days).join(F.broadcast(moments), "log_date")
         rows = rows.withColumn("since", F.greatest("since", "_touched")).where("until is null or until > since")
         parts.append(rows.select(*COLUMNS[name], "since", "until"))
-    held = _by_key(name, reduce(DataFrame.unionByName, parts), "since", "until")
+    # A row can only follow another one where some row of its day ended just then. The rest, most of
+    # what a load brings, are new keys that need no comparison.
+    rows = reduce(DataFrame.unionByName, parts)
+    ended = rows.where("until is not null").select("log_date", F.col("until").alias("since"), F.lit(True).alias("_ended")).distinct()
+    rows = rows.join(F.broadcast(ended), ["log_date", "since"], "left")
+    new = F.col("until").isNull() & F.col("_ended").isNull() & (F.col("since") >= first)
+    added = rows.where(new).groupBy(F.col("since").alias("version")).agg(F.count("*").alias("gained"), F.count("*").alias("inserted")).select(
+        "version", "gained", "inserted", F.lit(0).alias("updated"), F.lit(0).alias("deleted"))
+    held = _by_key(name, rows.where(~new), "since", "until")
     in_order = Window.partitionBy("entity_id", "log_date").orderBy("since")
     steps = held.select(
         "since", "until", F.size("stored").alias("n"), (F.lag("until").over(in_order) == F.col("since")).alias("follows"),
@@ -89,10 +97,10 @@ def _steps(warehouse: Warehouse, change: dict, name: str) -> DataFrame:
     begun = steps.where(F.col("since") >= first).select(
         F.col("since").alias("version"), F.col("n").alias("gained"), (~follows).cast("int").alias("inserted"),
         (follows & ~F.col("same")).cast("int").alias("updated"), F.lit(0).alias("deleted"))
-    ended = steps.where(ends & (F.col("until") <= last)).select(
+    gone = steps.where(ends & (F.col("until") <= last)).select(
         F.col("until").alias("version"), (-F.col("n")).alias("gained"), F.lit(0).alias("inserted"), F.lit(0).alias("updated"),
         (~F.coalesce("goes_on", F.lit(False))).cast("int").alias("deleted"))
-    return begun.unionByName(ended).groupBy("version").agg(*[F.sum(c).alias(c) for c in ("gained", "inserted", "updated", "deleted")])
+    return reduce(DataFrame.unionByName, [added, begun, gone]).groupBy("version").agg(*[F.sum(c).alias(c) for c in ("gained", "inserted", "updated", "deleted")])
 
 
 def describe_change(warehouse: Warehouse, number: int) -> DataFrame:

@@ -282,6 +282,23 @@ def test_versions_are_compared_only_where_they_may_differ(joint, monkeypatch):
     assert 0 < compared["creative_daily"] <= 2 * len(FILES[name])
 
 
+def test_new_facts_are_counted_without_comparing_them(joint, monkeypatch):
+    from campaign_warehouse.plans import versions
+
+    wh, compared, by_key = joint[1], [], versions._by_key
+
+    def noting(name, rows, *more):
+        if name == "creative_daily":
+            compared.extend((r["log_date"], r["since"], r["until"]) for r in rows.collect())
+        return by_key(name, rows, *more)
+
+    monkeypatch.setattr(versions, "_by_key", noting)
+    versions.describe_change(wh, wh.changes()[-1])
+    ended = {(day, until) for day, _, until in compared if until is not None}
+    first = wh.read_change(wh.changes()[-1])["first"]
+    assert compared and all(until is not None or since < first or (day, since) in ended for day, since, until in compared)
+
+
 def test_two_writers_do_not_mix(spark, feed_dir, tmp_path):
     wh = Warehouse.create(spark, str(tmp_path / "wh-two"), Feed(spark, feed_dir).stored())
     first, second = wh.begin(), wh.begin()
